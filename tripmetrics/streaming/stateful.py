@@ -1,0 +1,52 @@
+"""Custom stateful stream operator, run with ``applyInPandasWithState``.
+
+``drop_late`` keeps a message unless its event time is more than the bound
+before the largest event time of the earlier messages of its topic partition.
+Spark's watermark is one number for the whole query, moved between
+micro-batches, so which rows it drops depends on batch boundaries; this rule
+depends only on broker order.  State per topic partition is one number (that
+maximum); each micro-batch's slice of a partition, which one task reads from
+the broker anyway, is sorted by offset and compared in one vectorized pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+_US = 1_000_000
+
+
+def drop_late(events: DataFrame, bound_seconds: int, time_col: str = "event_time") -> DataFrame:
+    """Events that are not late in broker order (see module docs).
+
+    ``events`` needs ``topic``, ``topic_partition``, ``msg_offset`` and a
+    non-NULL ``time_col``.
+    """
+    bound = bound_seconds * _US
+    rows = events.withColumn("__tm_t", F.unix_micros(time_col))
+    schema = rows.schema
+
+    def gate(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        prior = state.get[0] if state.exists else None
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("msg_offset", kind="stable")
+        t = pdf["__tm_t"].to_numpy(dtype="int64")
+        earlier = np.maximum.accumulate(t)
+        before = np.empty_like(t, dtype="float64")
+        before[0] = np.nan
+        before[1:] = earlier[:-1]
+        if prior is not None:
+            before = np.fmax(before, float(prior))
+        keep = ~(t < before - bound)
+        top = int(earlier[-1]) if prior is None else max(int(prior), int(earlier[-1]))
+        state.update((top,))
+        yield pdf[keep]
+
+    out = rows.groupBy("topic", "topic_partition").applyInPandasWithState(
+        gate, schema, "max_event_us long", "append", GroupStateTimeout.NoTimeout)
+    return out.drop("__tm_t")
