@@ -138,3 +138,26 @@ def check_landed_files_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     landed = {s: lake.trips(s) for s in ("yellow", "green", "fhv")}
     return missing_landed_files(lake.manifest(), landed)
 
+
+
+def warehouse_build_and_test_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The whole warehouse run: seed, staging, facts and every mart in
+    dependency order, each written once, then the declared data tests.
+
+    Facts are written before the marts, so each mart reads the fact files
+    instead of re-running the staging dedup shuffles.  Returns the test
+    results (one row per declared test).
+    """
+    wh = Warehouse(spark, lake_dir)
+    wh.write("taxi_zone_lookup", wh.lake.zones())
+    wh.materialize("zones", "stg_green", "stg_yellow", "stg_fhv")
+    wh.materialize("fact_trips", "fact_fhv_trips")
+    facts, fhv = wh.fact_trips(), wh.fact_fhv_trips()
+    wh.write("dm_monthly_zone_revenue", marts.monthly_zone_revenue(facts))
+    wh.write("fct_quarterly_revenue", marts.quarterly_revenue_growth(facts))
+    wh.write("fct_monthly_fare_p95", marts.monthly_fare_percentiles(facts))
+    wh.write("fct_fhv_monthly_zone_traveltime_p90", marts.route_travel_time_p90(fhv))
+    rels = _staging(wh)
+    rels["monthly_zone_revenue"] = wh._cache["dm_monthly_zone_revenue"]
+    results = run_checks(rels, declared_tests(), parent=wh._cache["taxi_zone_lookup"])
+    return wh.write("data_test_results", results)

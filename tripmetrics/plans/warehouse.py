@@ -47,7 +47,7 @@ class Warehouse:
         return self._cache[name]
 
     def zones(self) -> DataFrame:
-        return self._memo("dim_zones", lambda: F_.zone_dimension(self.lake.zones()))
+        return self._memo("zones", lambda: F_.zone_dimension(self.lake.zones()))
 
     def stg_green(self) -> DataFrame:
         return self._memo("stg_green", lambda: staging.stage_green(self.lake.green()))
