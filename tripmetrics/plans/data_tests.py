@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.operators.joins import bounded
 from tripmetrics.operators.quality import CheckSpec, duplicated_values, orphan_rows, run_checks
 from tripmetrics.plans import marts
 from tripmetrics.plans.warehouse import Warehouse
@@ -122,7 +121,7 @@ def check_not_null_tripid_job(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def check_zone_relationships_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     wh = Warehouse(spark, lake_dir)
-    return zone_relationship_violations(_staging(wh, with_fhv=False), bounded(wh.lake.zones()))
+    return zone_relationship_violations(_staging(wh, with_fhv=False), wh.lake.zones())
 
 
 def check_payment_type_values_job(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -88,9 +88,7 @@ def largest_tip_zone(green: DataFrame, zones: DataFrame, pickup_zone: str = "Orr
     zone name(s) of the trip(s) with the largest tip."""
     zone_id = zone_id_by_name(zones, pickup_zone)
     pickup = parse_trip_time("lpep_pickup_datetime")
-    rows = green.filter((F.col("pulocationid") == zone_id)
-                        & (pickup >= F.to_timestamp(F.lit(start)))
-                        & (pickup < F.to_timestamp(F.lit(end))))
+    rows = green.filter((F.col("pulocationid") == zone_id) & period_range(pickup, start, end))
     rows = rows.select("dolocationid", "tip_amount")
     top = rows.agg(F.max("tip_amount").alias("max_tip_amount"))
     best = rows.join(F.broadcast(top), rows["tip_amount"] == top["max_tip_amount"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.columns import (
-    MONEY, decode_payment_type, micros, parse_trip_time, surrogate_key,
+    MONEY, cast_safe_int, decode_payment_type, micros, parse_trip_time, surrogate_key,
 )
 from tripmetrics.operators.dedup import first_per_key
 
@@ -111,8 +111,8 @@ def stage_fhv(raw: DataFrame, dedup: bool = True) -> DataFrame:
     return kept.select(
         surrogate_key(F.col("dispatching_base_num"), micros("pickup_datetime")).alias("tripid"),
         F.col("dispatching_base_num"),
-        F.col("pulocationid").cast("int").alias("pickup_locationid"),
-        F.col("dolocationid").cast("int").alias("dropoff_locationid"),
+        cast_safe_int("pulocationid").alias("pickup_locationid"),
+        cast_safe_int("dolocationid").alias("dropoff_locationid"),
         F.col("pickup_datetime"),
         F.col("dropoff_datetime"),
         F.col("sr_flag"),

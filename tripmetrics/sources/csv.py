@@ -88,3 +88,16 @@ def write_headered_csv(df: DataFrame, path: str, one_file_per: str | None = None
     if one_file_per:
         writer = writer.partitionBy("__tm_file_key")
     writer.csv(path)
+
+
+def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | None = None
+              ) -> DataFrame:
+    """Load a small lookup CSV (a seed) as text, then cast the named columns.
+
+    Values such as ``NA`` and ``N/A`` stay literal text; only empty fields
+    are NULL.
+    """
+    df = _reader(spark, inferSchema="false").csv(path)
+    for name, type_name in (column_types or {}).items():
+        df = df.withColumn(name, F.col(name).try_cast(type_name))
+    return df

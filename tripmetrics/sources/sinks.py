@@ -54,3 +54,9 @@ def write_repartitioned(df: DataFrame, n: int, path: str) -> None:
     most one row per input partition.
     """
     df.repartition(n).write.mode("overwrite").parquet(path)
+
+
+def view_sql(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Name ``df`` as a temporary view and run a SQL query (CTEs allowed) over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)
