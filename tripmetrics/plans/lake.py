@@ -7,6 +7,7 @@ wrote (whole tables, or only the partitions it loads), never doubling rows.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from tripmetrics.sources.landed import Lake
 from tripmetrics.sources.sinks import create_table_as, external_table, insert_append
 from tripmetrics.sources.workspace import run_dir
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------------------
 # Landing monthly files.
@@ -242,5 +245,6 @@ def convert_trip_files_to_parquet_job(spark: SparkSession, lake_dir: str,
                                       n: int = 4) -> DataFrame:
     """Rewrite one monthly file as ``n`` Parquet files; return them read back."""
     path = f"{run_dir(spark, 'lake')}/{filename.split('.')[0]}"
-    convert_to_parquet_files(Lake(spark, lake_dir).table(table), filename, n, path)
+    stats = convert_to_parquet_files(Lake(spark, lake_dir).table(table), filename, n, path)
+    log.info("%s: %d files, mean size %.0f bytes", path, stats["files"], stats["mean_bytes"])
     return spark.read.parquet(path)
