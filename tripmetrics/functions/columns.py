@@ -105,13 +105,19 @@ def file_month(filename: str | Column) -> Column:
     return F.regexp_extract(col_of(filename), r"_(\d{4})-(\d{2})\.", 2).try_cast("int")
 
 
+# Decimal type the growth ratio is computed in: narrow enough that Spark keeps
+# eight decimal places in the quotient before the final rounding to two.
+GROWTH_OPERAND = T.DecimalType(30, 9)
+
+
 def growth_pct(current: str | Column, previous: str | Column) -> Column:
     """Percent change rounded half away from zero to two places.
 
     NULL when there is no previous value or it is zero.
     """
-    cur, prev = col_of(current), col_of(previous)
-    ratio = F.try_divide((cur - prev) * F.lit(100), F.nullif(prev, F.lit(0)))
+    cur = col_of(current).cast(GROWTH_OPERAND)
+    prev = col_of(previous).cast(GROWTH_OPERAND)
+    ratio = F.try_divide(((cur - prev) * F.lit(100)).cast(GROWTH_OPERAND), F.nullif(prev, F.lit(0)))
     return F.round(ratio, 2)
 
 

@@ -175,6 +175,29 @@ def monthly_trip_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def zone_pair_demand(facts: DataFrame) -> DataFrame:
+    """Demand per route: for each service, pickup month and pair of pickup
+    and dropoff zone names, the trips, their summed total, the exact median
+    duration in whole seconds (trips whose dropoff follows the pickup; NULL
+    when none does) and the mean distance.
+
+    One grouped aggregate; the exact median keeps a value -> count map per
+    route, merged on the map side, so a busy route costs distinct durations,
+    not trips.
+    """
+    duration = F.when(F.col("dropoff_datetime") > F.col("pickup_datetime"),
+                      seconds_between("pickup_datetime", "dropoff_datetime"))
+    return facts.groupBy(
+        "service_type", month_start("pickup_datetime").alias("revenue_month"),
+        "pickup_zone", "dropoff_zone",
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_amount"),
+        F.percentile(duration.cast("double"), F.lit(0.5)).alias("median_duration_seconds"),
+        F.avg("trip_distance").cast("double").alias("avg_trip_distance"),
+    )
+
+
 def recent_trips(facts: DataFrame, as_of: str, days_back: int = 30) -> DataFrame:
     """Trips picked up at or after the start of the day ``as_of - days_back``;
     no upper bound, so later trips (and clock errors) stay."""

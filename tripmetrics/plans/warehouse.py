@@ -181,6 +181,11 @@ def monthly_trip_counts_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     return marts.monthly_trip_counts({"trips": wh.fact_trips(), "fhv": wh.fact_fhv_trips()})
 
 
+def zone_pair_demand_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips, revenue, median duration and mean distance per route and month."""
+    return marts.zone_pair_demand(Warehouse(spark, lake_dir).fact_trips())
+
+
 def recent_trips_slice_job(spark: SparkSession, lake_dir: str, as_of: str = "2020-12-31",
                            days_back: int = 30) -> DataFrame:
     """Trip facts picked up within ``days_back`` days before ``as_of`` (and later)."""
