@@ -93,7 +93,7 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int = 3
 def sessionize_simple(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int = 300,
                       aggs: Sequence[Column] = ()) -> DataFrame:
     """The textbook per-key window form; same result, one task per key.
-    Kept as the reference the bucketed form is tested against."""
+    Kept as the plain statement the bucketed form is tested against."""
     w = Window.partitionBy(*keys).orderBy(ts)
     t = F.unix_micros(F.col(ts))
     rows = df.filter(F.col(ts).isNotNull()).withColumn(
