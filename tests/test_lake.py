@@ -92,3 +92,19 @@ def test_typed_csv_sets_rejects_aside(spark, scratch):
     types = dict(inferred.dtypes)
     assert types["lpep_pickup_datetime"] == "string" and types["lpep_dropoff_datetime"] == "timestamp"
     assert types["vendorid"] == "int" and types["fare_amount"] == "double"
+
+
+def test_landed_files_carry_their_file_name(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    for month in (1, 2):
+        table = pa.table({"vendorid": pa.array([1, 2, None], pa.int32()),
+                          "fare_amount": pa.array([1.0, 2.0, 3.0])})
+        pq.write_table(table, f"{scratch}/yellow_tripdata_2019-{month:02d}.parquet")
+    paths = [f"{scratch}/yellow_tripdata_2019-{m:02d}.parquet" for m in (1, 2)]
+    df = lake.read_landed_files(spark, paths)
+    counts = {r.filename: r["count"] for r in df.groupBy("filename").count().collect()}
+    assert counts == {"yellow_tripdata_2019-01.parquet": 3, "yellow_tripdata_2019-02.parquet": 3}
+    landed = lake.ingest_monthly_files(df, [(2019, 2)], f"{scratch}/lake")
+    assert landed.count() == 3 and {r.month for r in landed.select("month").collect()} == {2}

@@ -214,8 +214,9 @@ ALL_TRIP_MONTHS = [(y, m) for y in (2019, 2020) for m in range(1, 13)]
 def ingest_monthly_trip_files_job(spark: SparkSession, lake_dir: str, service: str = "green",
                                   year_months: Sequence[tuple[int, int]] = tuple(ALL_TRIP_MONTHS)
                                   ) -> DataFrame:
-    """Land every listed month of one service into a partitioned lake table."""
-    raw = Lake(spark, lake_dir).trips(service)
+    """Land every listed month of one service into a partitioned lake table,
+    reading the rows with the service's declared raw schema."""
+    raw = Lake(spark, lake_dir).trips_declared(service)
     return ingest_monthly_files(raw, year_months, f"{run_dir(spark, 'lake')}/{service}_tripdata")
 
 

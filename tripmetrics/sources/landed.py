@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.session import pin_utc
+from tripmetrics.sources.schemas import RAW_BY_SERVICE, with_filename
 
 TRIP_TABLES = {
     "yellow": "yellow_trips",
@@ -36,6 +37,13 @@ class Lake:
     def trips(self, service: str) -> DataFrame:
         return self.table(TRIP_TABLES[service])
 
+    def trips_declared(self, service: str) -> DataFrame:
+        """A trip table read against the service's declared raw schema (plus
+        ``filename``), so a file whose types drifted fails the read instead
+        of landing with new types."""
+        schema = with_filename(RAW_BY_SERVICE[service])
+        return self.spark.read.schema(schema).parquet(self.path(TRIP_TABLES[service]))
+
     def yellow(self) -> DataFrame:
         return self.table("yellow_trips")
 
