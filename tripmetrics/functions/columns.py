@@ -61,8 +61,8 @@ def decode_payment_type(c: str | Column) -> Column:
 def key_part(c: str | Column) -> Column:
     """A value as key text, with a marker for NULL.
 
-    Pass timestamps through ``micros`` first, so a key does not depend on the
-    session time zone or on how fractions of a second print.
+    Pass timestamps through ``time_key_text`` first, so a key does not
+    depend on how the session prints fractions of a second.
     """
     return F.coalesce(col_of(c).cast("string"), F.lit(NULL_KEY_PART))
 
@@ -72,6 +72,17 @@ def surrogate_key(*parts: Column) -> Column:
     return F.md5(F.concat_ws("-", *[key_part(p) for p in parts]))
 
 
+def time_key_text(c: str | Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text in the session time zone
+    (UTC), with six fraction digits only when it has a fraction: the same text
+    a trip file carries, so keys built from text and from timestamps agree,
+    and two different instants never share a text."""
+    ts = col_of(c)
+    whole = F.unix_micros(ts) % F.lit(1_000_000) == 0
+    return F.when(whole, F.date_format(ts, "yyyy-MM-dd HH:mm:ss")) \
+        .otherwise(F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+
+
 def micros(c: str | Column) -> Column:
     return F.unix_micros(col_of(c))
 

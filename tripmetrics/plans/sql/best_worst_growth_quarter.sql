@@ -22,7 +22,7 @@ stg_yellow AS (
         SELECT *, row_number() OVER (PARTITION BY vendorid, tpep_pickup_datetime
                                      ORDER BY tpep_dropoff_datetime ASC NULLS LAST, passenger_count ASC NULLS LAST, trip_distance ASC NULLS LAST, ratecodeid ASC NULLS LAST, store_and_fwd_flag ASC NULLS LAST, pulocationid ASC NULLS LAST, dolocationid ASC NULLS LAST, payment_type ASC NULLS LAST, fare_amount ASC NULLS LAST, extra ASC NULLS LAST, mta_tax ASC NULLS LAST, tip_amount ASC NULLS LAST, tolls_amount ASC NULLS LAST, improvement_surcharge ASC NULLS LAST, total_amount ASC NULLS LAST, congestion_surcharge ASC NULLS LAST, airport_fee ASC NULLS LAST, filename ASC NULLS LAST) AS rn
         FROM yellow_trips WHERE vendorid IS NOT NULL)
-    SELECT md5(concat_ws('-', CAST(vendorid AS VARCHAR), coalesce(CAST(epoch_us(tpep_pickup_datetime) AS VARCHAR), '_tm_null_'))) AS tripid, vendorid, ratecodeid,
+    SELECT md5(concat_ws('-', CAST(vendorid AS VARCHAR), coalesce(CASE WHEN epoch_us(tpep_pickup_datetime) % 1000000 = 0 THEN strftime(timezone('UTC', tpep_pickup_datetime), '%Y-%m-%d %H:%M:%S') ELSE strftime(timezone('UTC', tpep_pickup_datetime), '%Y-%m-%d %H:%M:%S.%f') END, '_tm_null_'))) AS tripid, vendorid, ratecodeid,
            pulocationid AS pickup_locationid, dolocationid AS dropoff_locationid,
            timezone('UTC', tpep_pickup_datetime) AS pickup_datetime, timezone('UTC', tpep_dropoff_datetime) AS dropoff_datetime,
            store_and_fwd_flag, passenger_count, CAST(trip_distance AS DECIMAL(38,9)) AS trip_distance,

@@ -3,7 +3,7 @@ WITH stg_fhv AS (
         SELECT *, row_number() OVER (PARTITION BY dispatching_base_num, pickup_datetime
                                      ORDER BY dropoff_datetime ASC NULLS LAST, pulocationid ASC NULLS LAST, dolocationid ASC NULLS LAST, sr_flag ASC NULLS LAST, affiliated_base_number ASC NULLS LAST, filename ASC NULLS LAST) AS rn
         FROM fhv_trips WHERE dispatching_base_num IS NOT NULL)
-    SELECT md5(concat_ws('-', dispatching_base_num, coalesce(CAST(epoch_us(pickup_datetime) AS VARCHAR), '_tm_null_'))) AS tripid,
+    SELECT md5(concat_ws('-', dispatching_base_num, coalesce(CASE WHEN epoch_us(pickup_datetime) % 1000000 = 0 THEN strftime(timezone('UTC', pickup_datetime), '%Y-%m-%d %H:%M:%S') ELSE strftime(timezone('UTC', pickup_datetime), '%Y-%m-%d %H:%M:%S.%f') END, '_tm_null_'))) AS tripid,
            dispatching_base_num, CAST(pulocationid AS INTEGER) AS pickup_locationid,
            CAST(dolocationid AS INTEGER) AS dropoff_locationid,
            timezone('UTC', pickup_datetime) AS pickup_datetime, timezone('UTC', dropoff_datetime) AS dropoff_datetime,

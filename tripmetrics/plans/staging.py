@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.columns import (
-    MONEY, cast_safe_int, decode_payment_type, micros, parse_trip_time, surrogate_key,
+    MONEY, cast_safe_int, decode_payment_type, parse_trip_time, surrogate_key, time_key_text,
 )
 from tripmetrics.operators.dedup import first_per_key
 
@@ -91,7 +91,7 @@ def stage_yellow(raw: DataFrame, limit: int | None = None) -> DataFrame:
         kept,
         pickup=F.col("tpep_pickup_datetime"),
         dropoff=F.col("tpep_dropoff_datetime"),
-        tripid=surrogate_key(F.col("vendorid"), micros("tpep_pickup_datetime")),
+        tripid=surrogate_key(F.col("vendorid"), time_key_text("tpep_pickup_datetime")),
         trip_type=F.lit(1),
         ehail_fee=F.lit(0),
     )
@@ -109,7 +109,7 @@ def stage_fhv(raw: DataFrame, dedup: bool = True) -> DataFrame:
     if dedup:
         kept = first_per_key(kept, keys, _others(raw, keys))
     return kept.select(
-        surrogate_key(F.col("dispatching_base_num"), micros("pickup_datetime")).alias("tripid"),
+        surrogate_key(F.col("dispatching_base_num"), time_key_text("pickup_datetime")).alias("tripid"),
         F.col("dispatching_base_num"),
         cast_safe_int("pulocationid").alias("pickup_locationid"),
         cast_safe_int("dolocationid").alias("dropoff_locationid"),
