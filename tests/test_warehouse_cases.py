@@ -103,3 +103,21 @@ def test_missing_files_match_names_exactly(spark):
                                     ("YELLOW_tripdata_2019-02.parquet",)], "filename string")
     got = [r.file_name for r in missing_landed_files(manifest, {"yellow": landed}).collect()]
     assert got == ["yellow_tripdata_2019-02.parquet"]
+
+
+def test_test_run_is_a_sample_of_staging(spark, sf_small):
+    from tripmetrics.plans import warehouse
+
+    full = warehouse.stage_green_trips_job(spark, sf_small)
+    run = warehouse.staging_test_run_job(spark, sf_small, n=100)
+    rows = run.collect()
+    assert len(rows) == min(100, full.count()) and len({r.tripid for r in rows}) == len(rows)
+    assert run.exceptAll(full).count() == 0
+
+
+def test_whole_build_reports_the_same_test_results(spark, sf_small):
+    from tripmetrics.plans import data_tests
+
+    built = sorted(map(tuple, data_tests.warehouse_build_and_test_job(spark, sf_small).collect()))
+    direct = sorted(map(tuple, data_tests.staging_data_tests_job(spark, sf_small).collect()))
+    assert built == direct and len(built) == 13
