@@ -73,8 +73,11 @@ def write_partitioned_by_dropoff_date(trips: DataFrame, path: str,
     Rows are range-partitioned on (date, cluster columns, ts): each task
     writes a contiguous slice, so a busy day is spread over several tasks
     and files instead of one, and row groups inside a file are sorted by
-    vendor, letting Parquet min/max statistics skip them.  The input count is
-    observed while the write runs, so the input is not scanned again.
+    vendor, letting Parquet min/max statistics skip them.  Range partitioning
+    costs one sampling pass over the sort keys; in return file sizes follow
+    the data (adaptive execution sizes the ranges) with no per-date tuning.
+    The input count is observed while the write runs, so the input is not
+    scanned again for the check.
     """
     seen = Observation("partitioned_copy_input")
     df = trips.withColumn("dropoff_date", F.to_date(F.col(ts)))
