@@ -197,6 +197,19 @@ def licence_trip_times(hvfhv: DataFrame, licence: str = "HV0003") -> DataFrame:
             .select("pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid"))
 
 
+def licence_monthly_trips(hvfhv: DataFrame) -> DataFrame:
+    """Per licence and monthly file: trips, trips picked up in the file's own
+    month, and distinct dispatching bases - a reconciliation of each licence's
+    volume against the files it arrived in."""
+    fy, fm = file_year("filename"), file_month("filename")
+    in_month = (F.year("pickup_datetime") == fy) & (F.month("pickup_datetime") == fm)
+    return hvfhv.groupBy("hvfhs_license_num", fy.alias("file_year"), fm.alias("file_month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(in_month).cast("long").alias("trips_in_file_month"),
+        F.count_distinct("dispatching_base_num").alias("bases"),
+    )
+
+
 def base_id_codes(hvfhv: DataFrame) -> DataFrame:
     """Every high-volume trip with its base code, pickup and dropoff dates and zones."""
     return hvfhv.select(
@@ -276,5 +289,9 @@ def licence_trip_times_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     return licence_trip_times(Lake(spark, lake_dir).hvfhv())
 
 
+def licence_monthly_trips_job(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return licence_monthly_trips(Lake(spark, lake_dir).hvfhv())
+
+
 def base_id_codes_job(spark: SparkSession, lake_dir: str) -> DataFrame:
     return base_id_codes(Lake(spark, lake_dir).hvfhv())
