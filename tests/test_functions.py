@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.base_id import base_id, base_id_py
@@ -12,7 +13,9 @@ from tripmetrics.functions.columns import (
     decode_payment_type, growth_pct, parse_trip_time, seconds_between, shortest_decimal,
     surrogate_key,
 )
-from tripmetrics.functions.messages import decode_test_event, decode_trip_event, json_object
+from tripmetrics.functions.messages import (
+    decode_test_event, decode_trip_event, json_object, json_object_strict,
+)
 
 
 def test_base_id_examples(spark):
@@ -101,3 +104,11 @@ def test_test_event_millis_drop_the_fraction(spark):
     assert rows[0].event_timestamp.isoformat() == "2019-10-15T00:00:01.409000"
     assert rows[1].test_data is None and rows[1].event_timestamp.isoformat() == "2019-10-15T00:00:01"
     assert rows[2].test_data is None and rows[2].event_timestamp is None
+
+
+def test_strict_decoding_fails_on_the_first_bad_message(spark):
+    # Made-up payloads: one readable, one truncated.
+    df = spark.createDataFrame([('{"test_data": 1}',), ('{"test_da',)], "payload string")
+    assert df.limit(1).select(json_object_strict("payload")).first()[0] == {"test_data": "1"}
+    with pytest.raises(Exception, match="not a JSON object"):
+        df.select(json_object_strict("payload")).collect()
