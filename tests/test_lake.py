@@ -108,3 +108,12 @@ def test_landed_files_carry_their_file_name(spark, scratch):
     assert counts == {"yellow_tripdata_2019-01.parquet": 3, "yellow_tripdata_2019-02.parquet": 3}
     landed = lake.ingest_monthly_files(df, [(2019, 2)], f"{scratch}/lake")
     assert landed.count() == 3 and {r.month for r in landed.select("month").collect()} == {2}
+
+
+def test_convert_high_volume_month_into_24_files(spark, sf_mid, scratch):
+    raw = Lake(spark, sf_mid).hvfhv()
+    name = "fhvhv_tripdata_2020-01.csv.gz"
+    stats = lake.convert_to_parquet_files(raw, name, 24, f"{scratch}/h")
+    month = raw.filter(F.col("filename") == name)
+    assert stats["files"] == min(24, month.count())
+    assert _multiset(spark.read.parquet(f"{scratch}/h")) == _multiset(month)
