@@ -40,6 +40,16 @@ def test_partitioned_copy_keeps_rows_and_prunes(spark, sf_mid, scratch):
     q = lake.vendors_in_period(table, "2020-03-01", "2020-03-15")
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dropoff_date" in plan
+    import glob
+
+    import pyarrow.parquet as pq
+
+    files = glob.glob(f"{scratch}/part/dropoff_date=2020-03-*/*.parquet")
+    assert files
+    for f in files:
+        vendors = [v for v in pq.read_table(f, columns=["vendorid"]).column(0).to_pylist()
+                   if v is not None]
+        assert vendors == sorted(vendors), f"{f} is not ordered by vendor"
     direct = (raw.filter(F.to_date("tpep_dropoff_datetime").between("2020-03-01", "2020-03-15"))
               .filter(F.col("vendorid").isNotNull()).groupBy("vendorid").count())
     assert sorted(q.collect()) == sorted(direct.collect())
