@@ -88,6 +88,7 @@ def test_typed_csv_sets_rejects_aside(spark, scratch):
     folder = f"{scratch}/csv"
     os.makedirs(folder)
     header = ",".join(f.name for f in with_filename(GREEN_TYPED).fields)
+    # Made-up CSV rows for the test, one with a deliberately impossible time.
     good = "2,2019-10-01 10:00:00,2019-10-01 10:05:00,N,1,7,8,1,1.5,7.0,0,0.5,0,0,,0.3,7.8,1,1,,f.csv"
     empty = "2,,2019-10-01 10:05:00, N,1,7,8,,1.5,7.0,0,0.5,0,0,,0.3,7.8,,,,f.csv"
     junk = "2,2019-02-30 25:61:00,2019-10-01 10:05:00,N,1,7,8,1,1.5,7.0,0,0.5,0,0,,0.3,7.8,1,1,,f.csv"

@@ -18,6 +18,8 @@ BASE = dt.datetime(2019, 10, 1)
 
 
 def _events(n=3000, seed=3):
+    """Made-up trip events: a hot pair, NULL keys, repeated times and gaps
+    that straddle bucket edges."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
