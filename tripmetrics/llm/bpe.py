@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmetrics.llm.tables import table
+from tripmetrics.llm.tables import table, with_fields
 from tripmetrics.llm.words import blocks
 
 #: What one match of the pattern holds is encoded on its own.
@@ -227,7 +227,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
                 [*block.columns, pa.array(ids, pa.binary()), pa.array(encoder.decode(ids), pa.binary())],
                 [*block.schema.names, "token_ids", "decoded"])
 
-    schema = docs.schema.add("token_ids", "binary").add("decoded", "binary")
+    schema = with_fields(docs, token_ids="binary", decoded="binary")
     return docs.mapInArrow(encode, schema)
 
 

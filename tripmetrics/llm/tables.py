@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tripmetrics.sources.workspace import run_dir
 
@@ -26,3 +27,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id written as text, modulo ``folds``."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
+
+
+def with_fields(df: DataFrame, **types: str) -> StructType:
+    """The schema of ``df`` with further fields."""
+    return StructType([*df.schema, *(StructField(name, DataType.fromDDL(t)) for name, t in types.items())])

@@ -22,6 +22,7 @@ BLOCK_BYTES = 4_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_MARK = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -83,8 +84,9 @@ def blocks(batches, column: str = "text", size: int = BLOCK_BYTES) -> Iterator[p
             at = to
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """The words of every text of ``column``; ``lower`` turns A-Z into a-z first."""
+def split_words(column: pa.Array, lower: bool = False, strip: bool = False) -> Words:
+    """The words of every text of ``column``; ``lower`` turns A-Z into a-z first,
+    ``strip`` takes up to three ASCII marks off either end of a word."""
     data, offsets = text_bytes(column)
     if lower:
         data = _LOWER[data]
@@ -99,6 +101,9 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     start, end = np.flatnonzero(begins), np.flatnonzero(closes)
     first = np.searchsorted(start, offsets)
     doc = np.repeat(np.arange(len(column)), np.diff(first))
+    for _ in range(3 * strip):
+        start = start + (_MARK[data[start]] & (end - start > 1))
+        end = end - (_MARK[data[end - 1]] & (end - start > 1))
     return Words(data, offsets, start, end, doc, first, span_hash(data, start, end))
 
 
