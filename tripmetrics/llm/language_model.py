@@ -23,7 +23,7 @@ from tripmetrics.llm.tables import fold, stored, table, with_fields
 from tripmetrics.llm.words import Words, blocks, mix, split_words
 
 STATES = 8
-ROUNDS = 6
+ROUNDS = 4
 #: Words with an emission of their own, and classes by ending for the others.
 OWN_WORDS, ENDINGS = 8191, 4096
 CLASSES = 1 + OWN_WORDS + ENDINGS
@@ -178,42 +178,40 @@ def _pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _expected(model: Model, tokens: np.ndarray, length: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Expected counts over padded pieces: a row per class, then starts and moves."""
     order = np.argsort(-length, kind="stable")
-    tokens, length, begins = tokens[order], length[order], begins[order]
+    tokens, length, begins = tokens[order].T, length[order], begins[order]
     active = [int(np.searchsorted(-length, -t, side="left")) for t in range(PIECE)]  # pieces longer than t
     move, emitted = model.move.astype(np.float32), model.emit[tokens]
     ahead = np.zeros(emitted.shape, np.float32)
     state = np.where(begins[:, None], model.start, model.inner).astype(np.float32)
+    ones = np.ones((STATES, STATES), np.float32)  # a product with it sums each row, in every column
     for t in range(PIECE):
         n = active[t]
         if not n:
             break
-        state = (state[:n] if t == 0 else state[:n] @ move) * emitted[:n, t]
-        state /= state.sum(axis=1, keepdims=True)
-        ahead[:n, t] = state
+        state = (state[:n] if t == 0 else state[:n] @ move) * emitted[t, :n]
+        state /= state @ ones
+        ahead[t, :n] = state
     sums = np.zeros((CLASSES + 2 + STATES, STATES))
-    back = np.ones((len(tokens), STATES), np.float32)
+    back, moves = np.ones((len(length), STATES), np.float32), np.zeros((STATES, STATES))
     for t in range(PIECE - 1, -1, -1):
         n = active[t]
         if t + 1 < PIECE and (m := active[t + 1]):
-            seen = back[:m] * emitted[:m, t + 1]
-            back[:m] = seen @ move.T
-            scale = (ahead[:m, t] * back[:m]).sum(axis=1, keepdims=True)
-            back[:m] /= scale
-            sums[CLASSES + 2:] += move * (ahead[:m, t].T @ (seen / scale))
-        ahead[:n, t] *= back[:n]
-    sums[CLASSES] = ahead[begins, 0].sum(axis=0)
-    sums[CLASSES + 1] = ahead[~begins, 0].sum(axis=0)
-    inside = np.arange(PIECE) < length[:, None]
+            seen = back[:m] * emitted[t + 1, :m]
+            before = seen @ move.T
+            scale = (ahead[t, :m] * before) @ ones
+            back[:m] = before / scale
+            moves += ahead[t, :m].T @ (seen / scale)
+        ahead[t, :n] *= back[:n]
+    sums[CLASSES + 2:] = moves * move
+    sums[CLASSES] = ahead[0, begins].sum(axis=0)
+    sums[CLASSES + 1] = ahead[0, ~begins].sum(axis=0)
+    inside = np.arange(PIECE)[:, None] < length
+    seen, weight = tokens[inside], ahead[inside]
     for s in range(STATES):
-        sums[:CLASSES, s] = np.bincount(tokens[inside], ahead[:, :, s][inside], CLASSES)
+        sums[:CLASSES, s] = np.bincount(seen, weight[:, s], CLASSES)
     return sums
 
 
-def _batches_of(batches, column: str, size: int = 2_000_000):
-    """Record batches cut so that ``column`` holds about ``size`` bytes."""
-    return blocks(batches, column, size)
-
-
 def train(texts: DataFrame, log_mass: np.ndarray, rounds: int = ROUNDS) -> Model:
     """Baum-Welch over the ``classes`` of all ``texts``."""
     mass, context = 10 ** log_mass, texts.sparkSession.sparkContext
@@ -224,7 +222,7 @@ def train(texts: DataFrame, log_mass: np.ndarray, rounds: int = ROUNDS) -> Model
 
         def expect(batches, shared=shared):
             total = np.zeros((len(names), STATES))
-            for block in _batches_of(batches, "classes"):
+            for block in blocks(batches, "classes", 400_000):
                 total += _expected(shared.value, *_pieces(block.column("classes")))
             some = total.any(axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(names[some]), *map(pa.array, total[some].T)], ["name", *states])
@@ -260,7 +258,7 @@ def log_likelihoods(model: Model, texts: list[bytes]) -> np.ndarray:
 
 def _forward(model):
     def run(batches):
-        for block in _batches_of(batches, "classes", 20_000_000):
+        for block in blocks(batches, "classes", 20_000_000):
             texts = block.column("classes").to_pylist()
             yield pa.RecordBatch.from_arrays([
                 block.column("row"), pa.array([len(t) // 2 for t in texts], pa.int64()),
