@@ -23,7 +23,7 @@ from tripmetrics.llm.words import blocks
 #: What one match of the pattern holds is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: So many pieces' ids are remembered at most, to bound memory.
-KNOWN = 1_500_000
+KNOWN = 400_000
 #: Cells of one padded matrix.
 MATRIX_CELLS = 2_000_000
 _NONE = np.uint32(0xFFFFFFFF)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in blocks of about so many bytes, to bound a task's memory.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _SPACE = np.zeros(256, bool)
