@@ -18,7 +18,7 @@ from tripmetrics.llm.tables import stored, table
 from tripmetrics.llm.words import blocks, split_words
 
 #: Hashed words of the vectors; latent dimensions, and further ones for accuracy.
-WORDS, LATENT, EXTRA = 8192, 64, 8
+WORDS, LATENT, EXTRA = 8192, 56, 8
 #: Power of the inverse document frequency: rare words tell items apart.
 RARITY = 3
 #: Words of a training passage, and the step of windows.
@@ -32,6 +32,8 @@ MIN_ITEM_WORDS = 8
 AROUND = 2
 #: Items, and candidates, compared at a time.
 ITEMS, CANDIDATES = 512, 20_000
+#: Coded words are handled in blocks of so many bytes, which processor caches hold.
+BLOCK_BYTES = 200_000
 #: No word's code.
 PAD = 1 << 16
 
@@ -69,6 +71,14 @@ def _hashed(codes: np.ndarray) -> np.ndarray:
     return np.where(codes == PAD, WORDS, codes % WORDS)
 
 
+def _summed(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each row of words the sum of their vectors."""
+    total = np.zeros((len(rows), vectors.shape[1]), np.float32)
+    for column in rows.T:
+        total += vectors[column]
+    return total
+
+
 def _read(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(c, np.uint16) for c in batch.column("codes").to_pylist()]
 
@@ -76,7 +86,7 @@ def _read(batch: pa.RecordBatch) -> list[np.ndarray]:
 def _frequencies(batches):
     """In how many passages each hashed word stands; at ``WORDS``, the passages."""
     total = np.zeros(WORDS + 1, np.int64)
-    for block in blocks(batches, "codes", 1_000_000):
+    for block in blocks(batches, "codes", BLOCK_BYTES):
         rows = np.sort(_hashed(_rows(_read(block), PASSAGE)[0]), axis=1)
         new = np.ones(rows.shape, bool)
         new[:, 1:] = rows[:, 1:] != rows[:, :-1]
@@ -91,11 +101,11 @@ def _sketched(weighted):
     def run(batches):
         start = weighted.value
         total = np.zeros((WORDS + 1, start.shape[1]))
-        for block in blocks(batches, "codes", 400_000):
+        for block in blocks(batches, "codes", BLOCK_BYTES):
             rows = _hashed(_rows(_read(block), PASSAGE)[0])
             if not len(rows):
                 continue
-            passage = start[rows].sum(axis=1)
+            passage = _summed(start, rows)
             flat = rows.ravel()
             order = np.argsort(flat.astype(np.uint16), kind="stable")
             word = flat[order]
@@ -166,7 +176,7 @@ class Items:
         """(text, item, cosine, shared) of every leak in ``texts``."""
         rows, first = _rows(texts, STEP)
         sums = np.zeros((len(rows) + 1, LATENT))
-        np.cumsum(self.vectors[_hashed(rows)].sum(axis=1), axis=0, out=sums[1:])
+        np.cumsum(_summed(self.vectors, _hashed(rows)), axis=0, out=sums[1:])
         text = np.repeat(np.arange(len(texts)), np.diff(first))
         rows = np.vstack([rows, np.full((1, STEP), PAD, np.int32)])
         best: dict[tuple[int, int], tuple[int, float, int]] = {}
@@ -205,7 +215,7 @@ class Items:
 
 def _search(items):
     def run(batches):
-        for block in blocks(batches, "codes", 400_000):
+        for block in blocks(batches, "codes", BLOCK_BYTES):
             found = list(items.value.leaks(_read(block)))
             at = pa.array([f[0] for f in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
