@@ -130,7 +130,9 @@ def latent_vectors(coded: DataFrame) -> np.ndarray:
     random = np.linalg.qr(np.random.default_rng(0).standard_normal((WORDS, size)))[0]
     weighted = np.vstack([idf * random, np.zeros(size)]).astype(np.float32)
     names = [f"y{k}" for k in range(size)]
-    sums = (coded.mapInArrow(_sketched(coded.sparkSession.sparkContext.broadcast(weighted)),
+    # Each task returns a whole sketch, so there are only a few for each core.
+    tasks = 4 * coded.sparkSession.sparkContext.defaultParallelism
+    sums = (coded.coalesce(tasks).mapInArrow(_sketched(coded.sparkSession.sparkContext.broadcast(weighted)),
                              "word long, " + ", ".join(f"{n} double" for n in names))
             .groupBy("word").agg(*(F.sum(n).alias(n) for n in names)).toArrow().sort_by("word"))
     y = np.stack([sums[n].to_numpy() for n in names], axis=1) * idf if len(sums) else np.zeros((WORDS, size))
