@@ -116,9 +116,9 @@ def file_month(filename: str | Column) -> Column:
     return F.regexp_extract(col_of(filename), r"_(\d{4})-(\d{2})\.", 2).try_cast("int")
 
 
-# Decimal type the growth ratio is computed in: narrow enough that Spark keeps
-# eight decimal places in the quotient before the final rounding to two.
-GROWTH_OPERAND = T.DecimalType(30, 9)
+# Decimal type of the amounts that growth compares: narrow enough that their scaled
+# difference stays exact.
+GROWTH_OPERAND = T.DecimalType(24, 4)
 
 
 def growth_pct(current: str | Column, previous: str | Column) -> Column:
@@ -128,8 +128,12 @@ def growth_pct(current: str | Column, previous: str | Column) -> Column:
     """
     cur = col_of(current).cast(GROWTH_OPERAND)
     prev = col_of(previous).cast(GROWTH_OPERAND)
-    ratio = F.try_divide(((cur - prev) * F.lit(100)).cast(GROWTH_OPERAND), F.nullif(prev, F.lit(0)))
-    return F.round(ratio, 2)
+    # Whole hundredths of a percent and the remainder, so nothing is rounded twice.
+    base = F.nullif(F.abs(prev), F.lit(0).cast(GROWTH_OPERAND))
+    scaled = F.abs(cur - prev) * F.lit(10000)
+    rest = scaled % base
+    steps = ((scaled - rest) / base).cast(T.DecimalType(30, 0)) + F.when(rest * 2 >= base, 1).otherwise(0)
+    return (steps * F.signum((cur - prev) * F.signum(prev)).cast("int") / 100).cast(T.DecimalType(32, 2))
 
 
 def shortest_decimal(c: str | Column) -> Column:

@@ -39,7 +39,7 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
         F.col("service_type"),
     )
     return grouped.agg(
-        *[F.sum(m).alias(f"revenue_monthly_{m}") for m in REVENUE_MEASURES],
+        *[F.sum(m).alias("revenue_monthly_" + ("fare" if m == "fare_amount" else m)) for m in REVENUE_MEASURES],
         F.count(F.lit(1)).alias("total_monthly_trips"),
         F.avg("passenger_count").cast("double").alias("avg_monthly_passenger_count"),
         F.avg("trip_distance").cast("double").alias("avg_monthly_trip_distance"),

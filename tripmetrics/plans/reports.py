@@ -32,7 +32,10 @@ def distance_bands(green: DataFrame, start: str = "2019-10-01", end: str = "2019
 
     Rows with an unparseable time or no distance count nowhere.  One pass with
     one conditional count per band; every band is listed, zero counts included.
+    There is one label more than there are edges.
     """
+    if len(labels) != len(edges) + 1:
+        raise ValueError(f"{len(edges)} edges make {len(edges) + 1} bands; {len(labels)} labels given")
     pickup = parse_trip_time("lpep_pickup_datetime")
     dropoff = parse_trip_time("lpep_dropoff_datetime")
     d = F.col("trip_distance")
@@ -156,7 +159,7 @@ def rows_by_source_file(spark: SparkSession, tables: dict[str, DataFrame],
             .withColumn("service", F.lit(service))
         per_file = part if per_file is None else per_file.unionByName(part)
     pats = spark.createDataFrame(
-        [(p, p.split("_", 1)[0]) for p in patterns], "pattern string, service string")
+        [(p, p.split("_", 1)[0]) for p in dict.fromkeys(patterns)], "pattern string, service string")
     matched = pats.join(per_file, "service").filter(F.like(F.col("filename"), F.col("pattern")))
     totals = matched.groupBy("pattern").agg(F.sum("n").alias("rows"))
     return (pats.join(totals, "pattern", "left")

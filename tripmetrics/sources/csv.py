@@ -47,10 +47,10 @@ def load_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.Struct
     whose non-empty fields all convert, and the other rows as ``raw_line``
     and ``file_name`` (the CSV file).  Together they are every data row of
     the files.  The files are parsed once; one write stores both parts,
-    split by a validity flag.
+    split by a validity flag.  A header that names other columns raises.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = (_reader(spark, mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT)
+    parsed = (_reader(spark, mode="PERMISSIVE", enforceSchema="false", columnNameOfCorruptRecord=_CORRUPT)
               .schema(with_corrupt)
               .csv(paths if isinstance(paths, str) else list(paths))
               .withColumn("file_name", F.col("_metadata.file_name"))

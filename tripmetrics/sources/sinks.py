@@ -33,9 +33,15 @@ def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
 
 
 def insert_append(df: DataFrame, name: str) -> None:
-    """Append rows to an existing catalog table, matching columns by name."""
+    """Append rows to an existing catalog table, matching columns by name.
+
+    A column that the table lacks raises, since its values would be lost.
+    """
     spark = df.sparkSession
     target_cols = spark.table(name).columns
+    unknown = {c.lower() for c in df.columns} - {c.lower() for c in target_cols}
+    if unknown:
+        raise ValueError(f"{name} has no columns {sorted(unknown)}")
     df.select(*target_cols).write.mode("append").format("parquet").saveAsTable(name)
 
 
