@@ -70,12 +70,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def blocks(batches, column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(batches, column: str = "text", size: int = BLOCK_BYTES, more: str | None = None) -> Iterator[pa.RecordBatch]:
     """Cut record batches into slices holding about ``size`` bytes of text; a
-    longer text is a slice of its own."""
+    longer text is a slice of its own.  ``more`` names a column of text lists whose
+    bytes count too."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0)
-                         .to_numpy(zero_copy_only=False).astype(np.int64))
+        ends = np.cumsum(_lengths(batch.column(column)))
+        if more:
+            lists = batch.column(more)
+            ends += np.append(0, np.cumsum(_lengths(lists.values)))[lists.offsets.to_numpy()[1:]]
         at = 0
         while at < len(ends):
             before = ends[at - 1] if at else 0
@@ -84,6 +87,10 @@ def blocks(batches, column: str = "text", size: int = BLOCK_BYTES) -> Iterator[p
             at = to
 
 
+def _lengths(column: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def split_words(column: pa.Array, lower: bool = False, strip: bool = False) -> Words:
     """The words of every text of ``column``; ``lower`` turns A-Z into a-z first,
     ``strip`` takes up to three ASCII marks off either end of a word."""
