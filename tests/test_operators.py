@@ -6,13 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tripmetrics.operators.dedup import first_per_key
 from tripmetrics.operators.ordered import prior_max
 from tripmetrics.operators.percentiles import attach_group_percentile, grouped_percentiles
 from tripmetrics.operators.quality import CheckSpec, run_checks
-from tripmetrics.operators.sessions import sessionize, sessionize_simple
+from tripmetrics.operators.sessions import merge_sessions, sessionize
 
 BASE = dt.datetime(2019, 10, 1)
 
@@ -39,10 +40,29 @@ def _collect(df):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
 
 
+def _textbook_sessions(df, keys, ts, gap_seconds, aggs):
+    """One window per key: the plain statement of the rule."""
+    w = Window.partitionBy(*keys).orderBy(ts)
+    t = F.unix_micros(F.col(ts))
+    rows = df.filter(F.col(ts).isNotNull()).withColumn(
+        "__tm_new", F.when(F.lag(t).over(w).isNull()
+                           | (t - F.lag(t).over(w) > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
+    rows = rows.withColumn("__tm_sid", F.sum("__tm_new").over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    out = rows.groupBy(*keys, "__tm_sid").agg(
+        F.min(ts).alias("session_start"), F.max(ts).alias("__tm_last"), *aggs)
+    end = F.col("__tm_last") + F.make_dt_interval(secs=F.lit(gap_seconds))
+    return (out.withColumn("session_end", end)
+            .withColumn("session_duration",
+                        ((F.unix_micros("session_end") - F.unix_micros("session_start"))
+                         / F.lit(1_000_000)).cast("long"))
+            .drop("__tm_last", "__tm_sid"))
+
+
 def test_bucketed_sessions_equal_the_textbook_form(spark):
     df = spark.createDataFrame(_events(), "id long, pu int, do int, ts timestamp, d double, p double")
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("d").alias("d"), F.sum("p").alias("p")]
-    expected = _collect(sessionize_simple(df, ["pu", "do"], "ts", 300, aggs))
+    expected = _collect(_textbook_sessions(df, ["pu", "do"], "ts", 300, aggs))
     for bucket in (60, 600, 3600):
         got = _collect(sessionize(df, ["pu", "do"], "ts", 300, aggs, bucket_seconds=bucket))
         assert got == expected
@@ -50,6 +70,15 @@ def test_bucketed_sessions_equal_the_textbook_form(spark):
     assert [(r[5], r[4]) for r in three] == [(2, 600), (1, 300)]
 
 
+def test_sessions_of_separate_parts_merge_into_those_of_all_rows(spark):
+    df = spark.createDataFrame(_events(), "id long, pu int, do int, ts timestamp, d double, p double")
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("d").alias("d"), F.sum("p").alias("p")]
+    part = [sessionize(df.filter(F.col("id") % 3 == i), ["pu", "do"], "ts", 300, aggs) for i in range(3)]
+    two = merge_sessions(part[0].unionByName(part[1]), ["pu", "do"], ["n", "d", "p"])
+    got = merge_sessions(two.unionByName(part[2]), ["pu", "do"], ["n", "d", "p"])
+    assert _collect(got) == _collect(_textbook_sessions(df, ["pu", "do"], "ts", 300, aggs))
+
+
 def test_prior_max_matches_a_scan(spark):
     rnd = random.Random(5)
     rows = [(off, rnd.choice(["a", "b"]), rnd.choice([None, rnd.randint(0, 1000)]))

@@ -34,25 +34,17 @@ def test_dedup_limits_rows_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan
 
 
-def test_stream_sessions_merge_before_the_shuffle(spark, scratch):
-    import contextlib
-    import io
+def test_the_session_stream_stores_sessions_not_trips(spark, scratch):
     import json
 
     from tripmetrics.sources.schemas import MESSAGES
-    from tripmetrics.streaming import jobs, source
+    from tripmetrics.streaming import jobs
 
     # Made-up trip messages for the test.
     rows = [(i, "trip-events", 0, json.dumps({
         "lpep_dropoff_datetime": f"2019-10-01 00:{i:02d}:00", "PULocationID": 1,
         "DOLocationID": 2, "trip_distance": 1.0}), None) for i in range(30)]
-    spark.createDataFrame(rows, MESSAGES).write.parquet(f"{scratch}/topic")
-    changes = jobs.trip_sessions(source.message_stream(spark, f"{scratch}/topic"))
-    q = jobs.run_upsert(changes, jobs.session_sink(f"{scratch}/s"), f"{scratch}/ck", "append")
-    q.awaitTermination()
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        q.explain()
-    lines = [ln for ln in buf.getvalue().splitlines()
-             if "MergingSessions" in ln or "Exchange hashpartitioning(pu_location_id" in ln]
-    assert "MergingSessions" in lines[-1] and "Exchange" in lines[-2]
+    spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(f"{scratch}/topic")
+    jobs.stream_trip_sessions_job(spark, f"{scratch}/topic", f"{scratch}/out")
+    kept = spark.read.parquet(f"{scratch}/out/taxi_sessions")
+    assert [r.trip_count for r in kept.collect()] == [30]

@@ -90,22 +90,22 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int = 3
             .drop("__tm_last"))
 
 
-def sessionize_simple(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int = 300,
-                      aggs: Sequence[Column] = ()) -> DataFrame:
-    """The textbook per-key window form; same result, one task per key.
-    Kept as the plain statement the bucketed form is tested against."""
-    w = Window.partitionBy(*keys).orderBy(ts)
-    t = F.unix_micros(F.col(ts))
-    rows = df.filter(F.col(ts).isNotNull()).withColumn(
-        "__tm_new", F.when(F.lag(t).over(w).isNull()
-                           | (t - F.lag(t).over(w) > F.lit(gap_seconds * _US)), 1).otherwise(0))
-    rows = rows.withColumn("__tm_sid", F.sum("__tm_new").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    out = rows.groupBy(*keys, "__tm_sid").agg(
-        F.min(ts).alias("session_start"), F.max(ts).alias("__tm_last"), *aggs)
-    end = F.col("__tm_last") + F.make_dt_interval(secs=F.lit(gap_seconds))
-    return (out.withColumn("session_end", end)
-            .withColumn("session_duration",
-                        ((F.unix_micros("session_end") - F.unix_micros("session_start"))
-                         / F.lit(_US)).cast("long"))
-            .drop("__tm_last", "__tm_sid"))
+def merge_sessions(sessions: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """Join sessions found in separate parts of the rows (``session_start``,
+    ``session_end`` and ``session_duration`` as ``sessionize`` gives them) where
+    their times are at most the gap apart, and add up ``totals``.
+
+    A window holds one key's sessions, not its rows.
+    """
+    earlier = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    # session_end is the last time plus the gap, so a start up to it still belongs.
+    reach = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    rows = sessions.withColumn("__tm_open", F.when(
+        reach.isNull() | (F.col("session_start") > reach), F.col("session_start")))
+    rows = rows.withColumn("__tm_start", F.max("__tm_open").over(
+        earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = rows.groupBy(*keys, "__tm_start").agg(
+        F.max("session_end").alias("session_end"), *[F.sum(c).alias(c) for c in totals])
+    length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(_US)
+    return (merged.withColumnRenamed("__tm_start", "session_start")
+            .withColumn("session_duration", length.cast("long")).select(sessions.columns))

@@ -60,11 +60,22 @@ def with_event_time(messages: DataFrame) -> DataFrame:
         .withColumn("bound_s", bound)
 
 
-def mark_late(messages: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+def mark_late(messages: DataFrame, chunk: int = 1 << 20, seen: DataFrame | None = None) -> DataFrame:
     """Add ``prior_max`` (largest earlier event time in the topic partition),
-    ``lateness_s`` and ``late`` to messages with an ``event_time``."""
+    ``lateness_s`` and ``late`` to messages with an ``event_time``.
+
+    ``seen`` (``topic``, ``topic_partition``, ``seen``) holds the largest event
+    time of each topic partition before these messages, where others came first.
+    """
     rows = prior_max(messages, ["topic", "topic_partition"], "msg_offset",
                      F.unix_micros("event_time"), "__tm_prior", chunk)
+    if seen is not None:
+        first = seen.select(F.col("topic").alias("__tm_topic"), F.col("topic_partition").alias("__tm_part"),
+                            F.unix_micros("seen").alias("__tm_seen"))
+        rows = rows.join(first, F.col("topic").eqNullSafe(F.col("__tm_topic"))
+                         & F.col("topic_partition").eqNullSafe(F.col("__tm_part")), "left") \
+            .withColumn("__tm_prior", F.greatest("__tm_prior", "__tm_seen")) \
+            .drop("__tm_topic", "__tm_part", "__tm_seen")
     lateness = (F.col("__tm_prior") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (rows.withColumn("prior_max", F.timestamp_micros("__tm_prior"))
             .withColumn("lateness_s", lateness)
@@ -105,9 +116,10 @@ def test_events(messages: DataFrame) -> DataFrame:
         *decode_test_event(F.col("obj")))
 
 
-def on_time(events: DataFrame) -> DataFrame:
-    """Events with an event time that are not late by their topic's bound."""
-    return mark_late(events.filter(F.col("event_time").isNotNull())).filter(~F.col("late"))
+def on_time(events: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Events with an event time that are not late by their topic's bound, after
+    the messages that ``seen`` sums up (see ``mark_late``)."""
+    return mark_late(events.filter(F.col("event_time").isNotNull()), seen=seen).filter(~F.col("late"))
 
 
 def trip_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
