@@ -206,8 +206,10 @@ def near_duplicate_classes(docs: DataFrame, how: Similarity = Similarity()) -> D
         pairs = pairs.join(full.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
     links = stored(pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(how), "a long, b long"), "links")
 
-    links = links.union(_links_between_parts(links, family.select("a", "b"), full, how))
-    root = connected_components(links)
+    parts = connected_components(links)
+    stars = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    between = _links_between_parts(parts, family.select("a", "b").union(stars), full, how)
+    root = connected_components(stars.union(between))
     placed = (profiles.drop("registers", "bands", "text_key").join(root, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     names = placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -216,10 +218,9 @@ def near_duplicate_classes(docs: DataFrame, how: Similarity = Similarity()) -> D
         (F.col("doc_id") == F.coalesce("smallest", "doc_id")).alias("kept"))
 
 
-def _links_between_parts(links: DataFrame, family: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
+def _links_between_parts(parts: DataFrame, family: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     """Links that join parts of one family which the stars left apart."""
-    parts = connected_components(links)
-    families = connected_components(family.union(links))
+    families = connected_components(family)
     member = (texts.select("node").join(parts, "node", "left").withColumnRenamed("component", "part")
               .join(families, "node", "left")
               .select("node", F.coalesce("part", "node").alias("part"), F.coalesce("component", "node").alias("family")))
