@@ -56,6 +56,19 @@ def test_near_duplicates_link_through_others(spark):
     assert found == {7: (5, False), 5: (5, True), 9: (5, False), 11: (5, False), 2: (2, True)}
 
 
+def test_near_duplicates_meet_among_texts_with_common_matter(spark):
+    rng, rows = np.random.default_rng(0), []
+    for k in range(4000):
+        words = [f"w{x}" for x in rng.permutation(600)[:300]]  # any two texts share about a third of their words
+        rows.append((k, " ".join(words)))
+        if k < 60:
+            rows.append((10_000 + k, " ".join(words[24:] + [f"e{k}x{i}" for i in range(24)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    how = near_duplicates.Similarity(words=1)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs, how).collect()}
+    assert [k for k in range(60) if found[k] != found[10_000 + k]] == []
+
+
 def test_repeated_passage_stays_in_the_shortest_text(spark):
     passage = _prose(3, 80)
     texts = {k: f"{_prose(10 + k, 60 + 30 * k)} {passage} {_prose(50 + k, 70)}" for k in range(4)}

@@ -7,13 +7,16 @@ are candidates, registers estimate their similarity, and full sets confirm it.
 
 Equal sets are one node from the start, and a bucket's nodes are compared with one
 node of it, not with each other, so large groups of copies cost what their texts
-cost.  Where such a star leaves a family of similar texts in several parts, the
-texts outside its largest part are compared with the whole family, in blocks.
+cost.  Members unlike that node meet again: a few of them all with each other, more
+of them under longer keys, with new nodes to compare with, until none is left.
+Where the stars leave a family of similar texts in several parts, the texts outside
+its largest part are compared with the whole family, in blocks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,14 @@ CHANCE = 1 / 3 / (1 << MANTISSA_BITS)
 MARGIN = 5
 #: Estimated similarity that puts two texts into one family.
 FAMILY = 0.5
+#: So many members that a bucket's star leaves out are all compared with each other.
+CROWD = 8
+#: Longer keys join a bucket's with one of so many bands after it: near duplicates share
+#: many bands, and unlike texts few.
+AHEAD = 8
 #: Texts of one side of a block comparison.
 BLOCK = 256
+_BUCKETS = "array<struct<bucket: long, at: int>>"
 
 
 @dataclass(frozen=True)
@@ -118,8 +127,8 @@ def _estimate(batches):
         used = ((a != _EMPTY) | (b != _EMPTY)).sum(axis=1)
         agree = ((a == b) & (a != _EMPTY)).sum(axis=1) / used
         yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), pa.array((agree - CHANCE) / (1 - CHANCE)), pa.array(used)],
-            ["a", "b", "estimate", "used"])
+            [batch.column("a"), batch.column("b"), pa.array((agree - CHANCE) / (1 - CHANCE)), pa.array(used),
+             batch.column("buckets")], ["a", "b", "estimate", "used", "buckets"])
 
 
 def _confirm(how: Similarity):
@@ -165,20 +174,49 @@ def _compare_block(how: Similarity):
     return run
 
 
-def _similar_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _with_hubs(member: DataFrame) -> DataFrame:
+    """Each bucket's nodes with its smallest, and the buckets in which a pair meets."""
+    hubs = (member.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+            .filter("hub <> last").select("bucket", "hub"))
+    return (member.join(hubs, "bucket").filter("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b"))
+            .agg(F.collect_list(F.struct("bucket", "at")).alias("buckets")))
+
+
+def _with_each_other(member: DataFrame) -> DataFrame:
+    """All pairs of small buckets; they need not meet again."""
+    return (member.select("bucket", F.col("node").alias("a")).join(member.select("bucket", F.col("node").alias("b")), "bucket")
+            .filter("a > b").select("a", "b").distinct().withColumn("buckets", F.lit(None).cast(_BUCKETS)))
+
+
+def _under_longer_keys(member: DataFrame, nodes: DataFrame) -> DataFrame:
+    longer = F.transform(F.slice("bands", F.col("at") + 2, F.lit(AHEAD)), lambda band, k: F.struct(
+        F.xxhash64("bucket", band).alias("bucket"), (F.col("at") + 1 + k).alias("at")))
+    return member.join(nodes.select("node", "bands"), "node").select("node", F.inline(longer))
+
+
+def _similar_sets(profiles: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
     """The distinct sets (``node``) with a document each, and candidate pairs of them
-    with estimates."""
+    with estimates.
+
+    A member at ``least`` or over with its hub leaves the bucket, since whatever is near
+    it is of the hub's family too.  The others stay while one is outside that family.
+    """
     nodes = stored(profiles.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key", "registers")).alias("one")).select("node", "one.*"), "shingle_sets")
-    member = profiles.filter("node IS NOT NULL").select("node", F.explode("bands").alias("band"))
-    hubs = (member.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-            .filter("hub <> last").select("band", "hub"))
-    pairs = member.join(hubs, "band").filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    for side in ("a", "b"):
-        pairs = (pairs.distinct() if side == "a" else pairs).join(nodes.select(
-            F.col("node").alias(side), F.col("registers").alias(f"registers_{side}")), side)
-    return nodes, stored(pairs.select("a", "b", "registers_a", "registers_b").mapInArrow(
-        _estimate, "a long, b long, estimate double, used long"), "candidate_pairs")
+        F.min(F.struct("doc_id", "text_key", "registers", "bands")).alias("one")).select("node", "one.*"), "shingle_sets")
+    pairs, found = _with_hubs(nodes.select("node", F.posexplode("bands").alias("at", "bucket"))), []
+    while True:
+        for side in ("a", "b"):
+            pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("registers").alias(f"registers_{side}")), side)
+        found.append(stored(pairs.select("a", "b", "registers_a", "registers_b", "buckets").mapInArrow(
+            _estimate, f"a long, b long, estimate double, used long, buckets {_BUCKETS}"), "candidate_pairs"))
+        left = found[-1].filter(F.col("estimate") < least).select(F.col("a").alias("node"), "estimate", F.inline("buckets"))
+        sizes = (left.groupBy("bucket").agg(F.count("*").alias("n"), F.min("estimate").alias("lowest"))
+                 .filter((F.col("n") > 1) & (F.col("lowest") < FAMILY)).select("bucket", "n"))
+        left = stored(left.join(sizes, "bucket").select("node", "bucket", "at", "n"), "unlike_members")
+        if left.isEmpty():
+            return nodes, reduce(DataFrame.union, found).drop("buckets")
+        pairs = _with_each_other(left.filter(F.col("n") <= CROWD)).union(
+            _with_hubs(_under_longer_keys(left.filter(F.col("n") > CROWD), nodes)).select("a", "b", "buckets"))
 
 
 def near_duplicate_classes(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
@@ -193,15 +231,15 @@ def near_duplicate_classes(docs: DataFrame, how: Similarity = Similarity()) -> D
     profiles = stored(texts.mapInArrow(
         _profile(how), "doc_id long, text_key long, n_shingles long, node long, registers binary, bands array<long>"),
         "shingle_profiles")
-    nodes, candidates = _similar_sets(profiles)
-
     least = how.percent / 100
+    nodes, candidates = _similar_sets(profiles, least)
+
     likely = candidates.filter(F.col("estimate") >= least - MARGIN * F.sqrt(least * (1 - least) / F.col("used")))
     family = candidates.filter(F.col("estimate") >= FAMILY)
     needed = likely.union(family).select(F.explode(F.array("a", "b")).alias("node")).distinct()
     full = stored(texts.join(nodes.join(needed, "node").select("node", "doc_id", "text_key"), ["doc_id", "text_key"])
                   .select("node", "text").dropDuplicates(["node"]), "candidate_texts")
-    pairs = likely.select("a", "b")
+    pairs = likely.select("a", "b").distinct()
     for side in ("a", "b"):
         pairs = pairs.join(full.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
     links = stored(pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(how), "a long, b long"), "links")
