@@ -78,6 +78,25 @@ def test_repeated_passage_stays_in_the_shortest_text(spark):
     assert all(found[k] == texts[k].replace(passage + " ", "") for k in (1, 2, 3))
 
 
+def _passages_cut(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+
+
+def test_passage_goes_though_shorter_texts_quote_it(spark):
+    passage = _prose(3, 120).split()
+    quotes = [f"{_prose(20 + k, 5)} {' '.join(passage[k:k + 45])}" for k in range(0, 76, 15)]
+    holders = [f"{_prose(40 + k, 150 + 50 * k)} {' '.join(passage)} {_prose(60 + k, 90)}" for k in range(2)]
+    found = _passages_cut(spark, [*holders, *quotes])
+    assert found[0] == holders[0] and found[1] == f"{_prose(41, 200)} {_prose(61, 90)}"
+
+
+def test_passage_with_one_chunk_in_common_goes(spark):
+    passage = _prose(1002, 52)  # its ends cut all its chunks but one
+    found = _passages_cut(spark, [f"{_prose(1, 60)} {passage} {_prose(2, 60)}", f"{_prose(4, 90)} {passage} {_prose(5, 90)}"])
+    assert found[1] == f"{_prose(4, 90)} {_prose(5, 90)}"
+
+
 def test_leaks_copies_and_paraphrases(spark):
     item = _prose(4, 40)
     changed = " ".join(w if i % 8 else "other" for i, w in enumerate(item.split()))
