@@ -97,6 +97,12 @@ def test_passage_with_one_chunk_in_common_goes(spark):
     assert found[1] == f"{_prose(4, 90)} {_prose(5, 90)}"
 
 
+def test_every_copy_of_a_passage_in_a_text_goes(spark):
+    passage = _prose(3, 80)
+    found = _passages_cut(spark, [f"{_prose(1, 60)} {passage}", f"{_prose(2, 90)} {passage} {_prose(4, 90)} {passage} {_prose(5, 90)}"])
+    assert found[1] == f"{_prose(2, 90)} {_prose(4, 90)} {_prose(5, 90)}"
+
+
 def test_leaks_copies_and_paraphrases(spark):
     item = _prose(4, 40)
     changed = " ".join(w if i % 8 else "other" for i, w in enumerate(item.split()))
