@@ -103,6 +103,12 @@ def test_every_copy_of_a_passage_in_a_text_goes(spark):
     assert found[1] == f"{_prose(2, 90)} {_prose(4, 90)} {_prose(5, 90)}"
 
 
+def test_common_notice_goes_from_short_texts(spark):
+    notice = _prose(3, 66)
+    found = _passages_cut(spark, [f"{_prose(1, 9)} {notice}", f"{_prose(2, 14)} {notice}"])
+    assert found[1] == _prose(2, 14)
+
+
 def test_leaks_copies_and_paraphrases(spark):
     item = _prose(4, 40)
     changed = " ".join(w if i % 8 else "other" for i, w in enumerate(item.split()))

@@ -72,6 +72,13 @@ def shingles(column: pa.Array, how: Similarity) -> tuple[np.ndarray, np.ndarray]
     return doc[new], value[new]
 
 
+def near_duplicates(a: str, b: str, how: Similarity = Similarity()) -> bool:
+    """Whether two texts' full shingle sets are similar enough."""
+    _, value = shingles(pa.array([a, b]), how)
+    union = len(np.unique(value))
+    return 100 * (len(value) - union) >= how.percent * union
+
+
 def _folded(hashes: np.ndarray) -> np.ndarray:
     """One hash of a short sequence, unlike that of any longer one."""
     value = np.full(1, len(hashes), np.uint64)
