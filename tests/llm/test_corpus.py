@@ -121,6 +121,15 @@ def test_leaks_copies_and_paraphrases(spark):
     assert decontamination.without_leaks(docs, benchmark).count() == 61
 
 
+def test_leak_is_found_beside_a_similar_passage(spark):
+    item = _prose(4, 40)
+    shuffled = " ".join(np.random.default_rng(0).permutation(item.split()))
+    text = f"{_prose(5, 80)} {item} {_prose(6, 80)} {item.split()[0]} {shuffled} {' '.join(item.split()[:9])} {_prose(7, 80)}"
+    docs = spark.createDataFrame([(k, _prose(100 + k, 120)) for k in range(60)] + [(100, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.benchmark_leaks(docs, benchmark).collect()] == [100]
+
+
 def test_bpe_equals_tiktoken():
     import tiktoken
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:

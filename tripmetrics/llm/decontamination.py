@@ -181,7 +181,7 @@ class Items:
         np.cumsum(_summed(self.vectors, _hashed(rows)), axis=0, out=sums[1:])
         text = np.repeat(np.arange(len(texts)), np.diff(first))
         rows = np.vstack([rows, np.full((1, STEP), PAD, np.int32)])
-        best: dict[tuple[int, int], tuple[int, float, int]] = {}
+        found: dict[tuple[int, int], list[tuple[int, float, int]]] = {}
         for steps in np.unique(self.steps):
             stop = np.minimum(np.arange(len(text)) + steps, first[text + 1])
             window = (sums[stop] - sums[:-1]).astype(np.float32)
@@ -196,15 +196,19 @@ class Items:
                     words = self._words_there(rows, text, r, k, int(steps))
                     for i in np.flatnonzero(words >= MIN_SHARED * self.length[k]):
                         pair = int(text[r[i]]), int(k[i])
-                        best[pair] = max(best.get(pair, (0, 0.0, 0)),
-                                         (int(words[i]), float(cosine[r[i], item[at + i]]), int(r[i])))
-        for (i, k), (_, cosine, row) in best.items():
-            item, at = self.codes[k], (row - int(first[i])) * STEP
-            near = texts[i][max(0, at - AROUND * STEP):at + (int(self.steps[k]) + AROUND) * STEP].tolist()
-            shared = common_words(item, near) / len(item)
+                        found.setdefault(pair, []).append(
+                            (int(words[i]), float(cosine[r[i], item[at + i]]), int(r[i])))
+        for (i, k), windows in found.items():
+            item = self.codes[k]
             answer = item[-max(4, len(item) // 5):]
-            if shared >= MIN_SHARED and common_words(answer, near) >= MIN_ANSWER * len(answer):
-                yield i, self.ids[k], cosine, shared
+            # The window with most words may be another passage with the item's words.
+            for _, cosine, row in sorted(windows, reverse=True):
+                at = (row - int(first[i])) * STEP
+                near = texts[i][max(0, at - AROUND * STEP):at + (int(self.steps[k]) + AROUND) * STEP].tolist()
+                shared = common_words(item, near) / len(item)
+                if shared >= MIN_SHARED and common_words(answer, near) >= MIN_ANSWER * len(answer):
+                    yield i, self.ids[k], cosine, shared
+                    break
 
     def _words_there(self, rows, text, row, item, steps) -> np.ndarray:
         """How many words in and around each window are the item's: no fewer than
