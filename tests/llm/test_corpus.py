@@ -130,6 +130,16 @@ def test_leak_is_found_beside_a_similar_passage(spark):
     assert [r.doc_id for r in decontamination.benchmark_leaks(docs, benchmark).collect()] == [100]
 
 
+def test_short_items_are_found_at_any_offset(spark):
+    item = _prose(17, 9)
+    docs = spark.createDataFrame(
+        [(k, _prose(100 + k, 120)) for k in range(200)]
+        + [(1000 + k, f"{_prose(300 + k, 40 + k)} {item} {_prose(400 + k, 60)}") for k in range(8)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {1000 + k for k in range(8)}
+
+
 def test_bpe_equals_tiktoken():
     import tiktoken
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:

@@ -18,12 +18,13 @@ from tripmetrics.llm.tables import stored, table
 from tripmetrics.llm.words import blocks, split_words
 
 #: Hashed words of the vectors; latent dimensions, and further ones for accuracy.
-WORDS, LATENT, EXTRA = 8192, 56, 8
+WORDS, LATENT, EXTRA = 8192, 64, 8
 #: Power of the inverse document frequency: rare words tell items apart.
 RARITY = 3
 #: Words of a training passage, and the step of windows.
 PASSAGE, STEP = 64, 8
-MIN_COSINE = 0.7
+#: Low, since a missed window is a missed leak; the comparison of words drops the others.
+MIN_COSINE = 0.4
 #: Shares of an item's words, and of its answer's, that must follow in order.
 MIN_SHARED, MIN_ANSWER = 0.65, 0.5
 #: Shorter items cannot be told from chance.
