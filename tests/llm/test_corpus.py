@@ -177,6 +177,13 @@ def test_context_finds_numbers_of_unknown_form(spark):
     assert [s.kind for s in found.filter("doc_id = 20").first().found] == ["phone"]
 
 
+def test_context_finds_numbers_in_groups(spark):
+    # Made-up numbers: a national one, written in groups, after the context of plain ones.
+    rows = [(k, f"please call me +1 (20{k}) 555-010{k} today") for k in range(9)] + [(20, "please call me 030 555 0199 now")]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(s.start, s.kind, s.stop) for s in found.filter("doc_id = 20").first().found] == [(15, "phone", 27)]
+
+
 def test_toxic_words_are_learnt(spark):
     rows = [(k, _prose(k, 30) + (" vile" if k % 3 == 0 else ""), int(k % 3 == 0)) for k in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")

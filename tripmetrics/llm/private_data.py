@@ -9,6 +9,7 @@ Identifiers of unknown form that follow trusted patterns are reported too.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,8 @@ _DIGIT = re.compile(r"[0-9]")
 #: A word with a digit or an at sign may be an identifier; up to two words before it are its context.
 _CANDIDATE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 _EDGE = ".,;:!?()[]{}<>\"'"
+#: So may groups of digits joined by spaces, brackets or hyphens, up to the end of a word.
+_GROUPS = re.compile(r"(?<!\S)[(\[]?[0-9]++(?:[ ()\[\]-]{1,3}[0-9]++)+(?=[" + re.escape(_EDGE) + r"]*(?:\s|\Z))")
 SPAN = "struct<start: int, kind: string, stop: int>"
 _HINT = "array<struct<pattern: string, identifier: string, kind: string, start: int, stop: int>>"
 
@@ -80,10 +83,11 @@ def _hints(text: str, spans: list) -> list[dict]:
     hints = [{"pattern": _pattern(text, a), "identifier": text[a:b], "kind": k, "start": a, "stop": b}
              for a, k, b in spans]
     taken = [(a, b) for a, _, b in spans]
-    for m in _CANDIDATE.finditer(text) if "@" in text or _DIGIT.search(text) else ():
+    possible = set()
+    for m in chain(_CANDIDATE.finditer(text), _GROUPS.finditer(text)) if "@" in text or _DIGIT.search(text) else ():
         word = m[0].rstrip(_EDGE)
-        start = m.start() + len(word) - len(word.lstrip(_EDGE))
-        stop = m.start() + len(word)
+        possible.add((m.start() + len(word) - len(word.lstrip(_EDGE)), m.start() + len(word)))
+    for start, stop in sorted(possible):
         if stop - start >= 6 and not any(a < stop and start < b for a, b in taken):
             hints.append({"pattern": _pattern(text, start), "identifier": text[start:stop], "kind": None,
                           "start": start, "stop": stop})
