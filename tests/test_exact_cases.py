@@ -18,7 +18,9 @@ def test_growth_is_rounded_once(spark, current, previous, expected):
 
 
 def test_only_json_objects_are_read(spark):
-    good, bad = ['{"a": 1}', ' {"a": {"b": 2}} '], ["{'a': 1}", '{"a": 1} trailing', '{"a": 1}{"b": 2}', "[1]", "", '{"a": 1']
+    # Corrupted on purpose: text after an object that fits what some parsers put around it.
+    joined = ['{"a":1},"z":2', '{"a":1},{"a":2}', '{"a":1}],"z":[{"b":1}', '{"a":1},"q":{"b":1}', '{"a":1}],"e":1,"x":[{"b":1}', "null"]
+    good, bad = ['{"a": 1}', ' {"a": {"b": 2}} ', "{}"], [*joined, "{'a': 1}", '{"a": 1} trailing', '{"a": 1}{"b": 2}', "[1]", "", '{"a": 1']
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", json_object("t").alias("o")).collect()
     assert [r.t for r in rows if r.o is not None] == good
 

@@ -108,7 +108,8 @@ def test_test_event_millis_drop_the_fraction(spark):
 
 def test_strict_decoding_fails_on_the_first_bad_message(spark):
     # Made-up payloads: one readable, one truncated.
-    df = spark.createDataFrame([('{"test_data": 1}',), ('{"test_da',)], "payload string")
-    assert df.limit(1).select(json_object_strict("payload")).first()[0] == {"test_data": "1"}
+    good, df = (spark.createDataFrame([(p,) for p in payloads], "payload string")
+                for payloads in (['{"test_data": 1}'], ['{"test_data": 1}', '{"test_da']))
+    assert good.select(json_object_strict("payload")).first()[0] == {"test_data": "1"}
     with pytest.raises(Exception, match="not a JSON object"):
         df.select(json_object_strict("payload")).collect()

@@ -33,6 +33,16 @@ def test_ingest_replaces_only_loaded_months(spark, sf_mid, scratch):
     assert _multiset(table.drop("year", "month")) == _multiset(expected.select(*raw.columns))
 
 
+def test_ingest_empties_a_month_that_lost_its_rows(spark, scratch):
+    rows = spark.createDataFrame([(1, "yellow_tripdata_2021-01.parquet"), (2, "yellow_tripdata_2021-02.parquet")],
+                                 "vendorid int, filename string")
+    path = f"{scratch}/yellow"
+    assert lake.ingest_monthly_files(rows, None, path).count() == 2
+    for left in (rows.filter("vendorid = 2"), rows.limit(0)):
+        table = lake.ingest_monthly_files(left, [(2021, 1)], path)
+        assert [tuple(r) for r in table.collect()] == [(2, "yellow_tripdata_2021-02.parquet", 2021, 2)]
+
+
 def test_partitioned_copy_keeps_rows_and_prunes(spark, sf_mid, scratch):
     raw = Lake(spark, sf_mid).yellow()
     table = lake.write_partitioned_by_dropoff_date(raw, f"{scratch}/part")

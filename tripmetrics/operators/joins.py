@@ -1,9 +1,7 @@
 """Joins against small dimensions.
 
-A dimension is broadcast only after its size is checked: ``bounded`` counts at
-most ``max_rows + 1`` rows and hints a broadcast only when the side fits.  A
-larger side is returned unhinted, so Spark plans a shuffle join (and adaptive
-execution may still switch it at run time).
+No side is marked for broadcasting.  Spark broadcasts a dimension while its size in
+bytes is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one.
 """
 
 from __future__ import annotations
@@ -11,20 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we broadcast by hand: well under the default 8 GB broadcast
-# limit even for wide rows, and far above the 265-row zone lookup.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is within the bound."""
-    return F.broadcast(df) if fits(df, max_rows) else df
-
 
 def zone_role(zones: DataFrame, role: str) -> DataFrame:
     """The zone lookup renamed for one end of a trip (``pickup``/``dropoff``)."""
@@ -40,18 +24,14 @@ def attach_zone_names(trips: DataFrame, zones: DataFrame, roles: dict[str, str],
     """Add ``<role>_zone`` (and ``<role>_borough``) for each ``role -> id column``.
 
     ``how='left'`` keeps trips whose id has no zone (NULL names);
-    ``how='inner'`` drops them.  The dimension is broadcast after a size check;
-    both roles read the same broadcast.
+    ``how='inner'`` drops them.  Both roles read the same dimension.
     """
     dim = zones.select("locationid", "borough", "zone")
-    small = fits(dim)
     out = trips
     for role, id_col in roles.items():
         side = zone_role(dim, role)
         if not with_borough:
             side = side.drop(f"{role}_borough")
-        if small:
-            side = F.broadcast(side)
         key = f"__{role}_zone_id"
         out = out.join(side, out[id_col] == side[key], how).drop(key)
     return out

@@ -1,4 +1,4 @@
-"""Running maxima along an order, without one task per group.
+"""Running maxima and totals along an order, without one task per group.
 
 A plain ``max(...).over(Window.partitionBy(g).orderBy(o))`` sends every row
 of a group to one task; a broker partition or a hot key can hold a third of
@@ -41,3 +41,20 @@ def prior_max(df: DataFrame, groups: Sequence[str], order: str, value: str | Col
     return joined.withColumn(out, F.greatest("__tm_carry", "__tm_run")) \
         .drop("__tm_v", "__tm_chunk", "__tm_run", "__tm_carry",
               *[f"__tm_k{i}" for i in range(len(keys))])
+
+
+def running_total(df: DataFrame, groups: Sequence[str], part: str, order: str, value: str,
+                  out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``groups`` up to
+    each row's ``order``, rows of equal order included.
+
+    ``part`` grows with ``order`` and cuts a group into parts that fit in a task
+    each; totals are carried from part to part.  Groups and parts must not be NULL.
+    """
+    keys = [*groups, part]
+    sums = df.groupBy(*keys).agg(F.sum(value).alias("__tm_sum"))
+    before = Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(*keys, F.coalesce(F.sum("__tm_sum").over(before), F.lit(0)).alias("__tm_carry"))
+    within = F.sum(value).over(Window.partitionBy(*keys).orderBy(order))
+    return (df.withColumn(out, within).join(carried, keys)
+            .withColumn(out, F.col(out) + F.col("__tm_carry")).drop("__tm_carry"))

@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.operators.joins import bounded
-
 
 def duplicated_values(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values of ``col`` that occur more than once, with counts."""
@@ -35,10 +33,10 @@ def count_nulls(df: DataFrame, col: str) -> int:
 def orphan_rows(df: DataFrame, col: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows whose non-NULL ``col`` is missing from ``parent[parent_key]``.
 
-    The parent keys are de-duplicated and broadcast after a size check, so
-    the anti join never shuffles the (large) child.
+    Spark broadcasts the distinct parent keys while they are small, so the
+    (large) child is not shuffled.
     """
-    keys = bounded(parent.select(F.col(parent_key).alias("__tm_parent_key")).distinct())
+    keys = parent.select(F.col(parent_key).alias("__tm_parent_key")).distinct()
     return (df.filter(F.col(col).isNotNull())
             .join(keys, F.col(col) == F.col("__tm_parent_key"), "left_anti"))
 

@@ -61,10 +61,14 @@ def trip_facts(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFra
     A trip is kept only when both ids match a known zone; NULL, unmatched
     and Unknown-borough ids drop it.  The key is (service_type, tripid).
     """
-    union = union_tagged({"Green": green.select(*TRIP_STAGING_COLUMNS),
-                          "Yellow": yellow.select(*TRIP_STAGING_COLUMNS)})
+    return located_trips(union_tagged({"Green": green.select(*TRIP_STAGING_COLUMNS),
+                                       "Yellow": yellow.select(*TRIP_STAGING_COLUMNS)}), zones)
+
+
+def located_trips(tagged: DataFrame, zones: DataFrame) -> DataFrame:
+    """The facts of staged trips that carry their ``service_type``."""
     joined = attach_zone_names(
-        union, known_zones(zones),
+        tagged, known_zones(zones),
         {"pickup": "pickup_locationid", "dropoff": "dropoff_locationid"},
         how="inner", with_borough=True)
     return joined.select(*TRIP_FACT_COLUMNS)

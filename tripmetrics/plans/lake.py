@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.functions.columns import file_month, file_year
 from tripmetrics.sources.landed import Lake
-from tripmetrics.sources.sinks import create_table_as, external_table, insert_append
+from tripmetrics.sources.sinks import create_table_as, external_table, insert_append, replace_partitions
 from tripmetrics.sources.workspace import run_dir
 
 log = logging.getLogger(__name__)
@@ -25,24 +25,25 @@ log = logging.getLogger(__name__)
 # Landing monthly files.
 # ---------------------------------------------------------------------------
 
-def ingest_monthly_files(raw: DataFrame, year_months: Sequence[tuple[int, int]],
+def ingest_monthly_files(raw: DataFrame, year_months: Sequence[tuple[int, int]] | None,
                          path: str) -> DataFrame:
-    """Land the rows of the listed file months in a table partitioned by file
-    year and month, replacing only those partitions.
+    """Land the rows of the listed file months (all that ``raw`` has, if None) in a
+    table partitioned by file year and month, replacing only those partitions.
 
     The month comes from the file name, never from the pickup time, so a
     stray timestamp cannot overwrite another month's partition.  Rows are
     written unchanged plus ``year`` and ``month``; loading the same months
-    twice gives the same table, and other months stay intact.
+    twice gives the same table, and other months stay intact.  A listed month
+    without rows ends up empty.
 
     No shuffle: a split of a monthly file holds one month, so each task
     writes one file into that month's folder.
     """
-    wanted = F.array(*[F.lit(y * 100 + m) for y, m in year_months])
     rows = raw.withColumn("year", file_year("filename")).withColumn("month", file_month("filename"))
-    rows = rows.filter(F.array_contains(wanted, F.col("year") * 100 + F.col("month")))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(path))
+    if year_months is not None:
+        wanted = F.array(*[F.lit(y * 100 + m) for y, m in year_months])
+        rows = rows.filter(F.array_contains(wanted, F.col("year") * 100 + F.col("month")))
+    replace_partitions(rows, path, ("year", "month"), year_months or ())
     return raw.sparkSession.read.parquet(path)
 
 
@@ -211,13 +212,9 @@ def parquet_folder_stats(spark: SparkSession, path: str) -> dict:
 # Runnable jobs over a lake folder.
 # ---------------------------------------------------------------------------
 
-ALL_TRIP_MONTHS = [(y, m) for y in (2019, 2020) for m in range(1, 13)]
-
-
 def ingest_monthly_trip_files_job(spark: SparkSession, lake_dir: str, service: str = "green",
-                                  year_months: Sequence[tuple[int, int]] = tuple(ALL_TRIP_MONTHS)
-                                  ) -> DataFrame:
-    """Land every listed month of one service into a partitioned lake table,
+                                  year_months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+    """Land the listed months, or all, of one service into a partitioned lake table,
     reading the rows with the service's declared raw schema."""
     raw = Lake(spark, lake_dir).trips_declared(service)
     return ingest_monthly_files(raw, year_months, f"{run_dir(spark, 'lake')}/{service}_tripdata")

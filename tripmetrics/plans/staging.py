@@ -30,6 +30,13 @@ FHV_STAGING_COLUMNS = [
     "pickup_datetime", "dropoff_datetime", "sr_flag", "affiliated_base_number",
 ]
 
+# What tells trips of one service apart: who drove, and when the trip began.
+TRIP_KEYS = {
+    "green": ["vendorid", "lpep_pickup_datetime"],
+    "yellow": ["vendorid", "tpep_pickup_datetime"],
+    "fhv": ["dispatching_base_num", "pickup_datetime"],
+}
+
 _AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"]
 
 
@@ -39,6 +46,15 @@ def _others(df: DataFrame, keys: list[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in lower]
 
 
+def first_rows(raw: DataFrame, keys: list[str]) -> DataFrame:
+    """The raw row that staging keeps of every trip key, the vendor or base first in ``keys``.
+
+    Rows without one are dropped.  The choice among more rows, and among those it
+    was made from before, comes out the same.
+    """
+    return first_per_key(raw.filter(F.col(keys[0]).isNotNull()), keys, _others(raw, keys))
+
+
 def _staged_trip(df: DataFrame, pickup, dropoff, tripid, trip_type, ehail_fee) -> DataFrame:
     payment = F.coalesce(F.col("payment_type"), F.lit(0))
     return df.select(
@@ -62,16 +78,16 @@ def _staged_trip(df: DataFrame, pickup, dropoff, tripid, trip_type, ehail_fee) -
     )
 
 
-def stage_green(raw: DataFrame, limit: int | None = None) -> DataFrame:
+def stage_green(raw: DataFrame, limit: int | None = None, dedup: bool = True) -> DataFrame:
     """Green staging: 21 columns, one row per (vendor, pickup text).
 
     Rows without a vendor are dropped.  Times are parsed from
     ``yyyy-MM-dd HH:mm:ss`` text (junk gives NULL), money and distance become
     ``decimal(38,9)``, a missing payment type becomes 0 and is decoded.
-    ``limit`` caps the output for quick development runs.
+    ``limit`` caps the output for quick development runs; rows that were
+    deduplicated before need no ``dedup``.
     """
-    keys = ["vendorid", "lpep_pickup_datetime"]
-    kept = first_per_key(raw.filter(F.col("vendorid").isNotNull()), keys, _others(raw, keys))
+    kept = first_rows(raw, TRIP_KEYS["green"]) if dedup else raw
     out = _staged_trip(
         kept,
         pickup=parse_trip_time("lpep_pickup_datetime"),
@@ -83,10 +99,9 @@ def stage_green(raw: DataFrame, limit: int | None = None) -> DataFrame:
     return out.limit(limit) if limit is not None else out
 
 
-def stage_yellow(raw: DataFrame, limit: int | None = None) -> DataFrame:
+def stage_yellow(raw: DataFrame, limit: int | None = None, dedup: bool = True) -> DataFrame:
     """Yellow staging: the green layout with trip type 1 and e-hail fee 0."""
-    keys = ["vendorid", "tpep_pickup_datetime"]
-    kept = first_per_key(raw.filter(F.col("vendorid").isNotNull()), keys, _others(raw, keys))
+    kept = first_rows(raw, TRIP_KEYS["yellow"]) if dedup else raw
     out = _staged_trip(
         kept,
         pickup=F.col("tpep_pickup_datetime"),
@@ -104,10 +119,8 @@ def stage_fhv(raw: DataFrame, dedup: bool = True) -> DataFrame:
     Rows without a base are dropped; with ``dedup`` one row is kept per
     (base, pickup time), compared exactly.
     """
-    keys = ["dispatching_base_num", "pickup_datetime"]
-    kept = raw.filter(F.col("dispatching_base_num").isNotNull())
-    if dedup:
-        kept = first_per_key(kept, keys, _others(raw, keys))
+    keys = TRIP_KEYS["fhv"]
+    kept = first_rows(raw, keys) if dedup else raw.filter(F.col(keys[0]).isNotNull())
     return kept.select(
         surrogate_key(F.col("dispatching_base_num"), time_key_text("pickup_datetime")).alias("tripid"),
         F.col("dispatching_base_num"),

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
@@ -26,6 +27,23 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] | None
     return df.sparkSession.read.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str], values: Sequence[tuple]) -> None:
+    """Replace the partitions ``values`` of the table at ``path`` by the rows of ``df``,
+    which must all belong to them; the others stay as they are.
+
+    ``df`` may be computed from the table itself.  A partition that ``df`` has no
+    rows for ends up empty.
+    """
+    seen = Observation()
+    (df.observe(seen, F.collect_set(F.struct(*by)).alias("filled"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
+    filled = {tuple(v) for v in seen.get.get("filled") or ()}
+    none = df.sparkSession.createDataFrame([], df.drop(*by).schema)
+    for value in set(values) - filled:
+        folder = "/".join(f"{column}={part}" for column, part in zip(by, value))
+        none.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
     """Create or replace catalog table ``name`` stored at ``path`` from ``df``."""
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
