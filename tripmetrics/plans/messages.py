@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripmetrics.functions.columns import parse_trip_time
 from tripmetrics.functions.messages import (
     TEST_EVENTS, TRIP_EVENTS, TRIP_RECORDS, decode_test_event, decode_trip_event,
-    encode_json, field, json_object, text_to_epoch_millis_ts,
+    decode_trip_record, encode_json, field, json_object, text_to_epoch_millis_ts,
 )
 from tripmetrics.operators.ordered import prior_max
 from tripmetrics.operators.sessions import sessionize
@@ -116,6 +116,15 @@ def test_events(messages: DataFrame) -> DataFrame:
         *decode_test_event(F.col("obj")))
 
 
+def trip_records(messages: DataFrame) -> DataFrame:
+    """Decoded ``trip-records`` messages (malformed ones dropped) with their pickup time as
+    ``event_time`` and a ``digest`` that messages of equal text share."""
+    rows = with_event_time(messages.filter(F.col("topic") == TRIP_RECORDS))
+    return rows.filter(F.col("obj").isNotNull()).select(
+        "msg_offset", "topic", "topic_partition", "event_time", "bound_s",
+        F.unhex(F.sha2("payload", 256)).alias("digest"), *decode_trip_record(F.col("obj")))
+
+
 def on_time(events: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Events with an event time that are not late by their topic's bound, after
     the messages that ``seen`` sums up (see ``mark_late``)."""
@@ -133,6 +142,13 @@ def trip_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
                       "session_duration", "trip_count", "total_distance", "total_passengers")
 
 
+def hourly_revenue(records: DataFrame) -> DataFrame:
+    """Trips and their total amount per pickup hour and location."""
+    return records.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"),
+                           F.col("pulocationid").alias("pu_location_id")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount"))
+
+
 def tumbling_hits(events: DataFrame, size: str = TUMBLING_WINDOW) -> DataFrame:
     """Events per one-minute window (start on whole minutes) and test value."""
     return (events.filter(F.col("event_timestamp").isNotNull())
@@ -186,6 +202,19 @@ def publish_full_records(green: DataFrame, filename: str) -> DataFrame:
     return encode_json(rows, [(c, F.col(c)) for c in rows.columns if c != "filename"])
 
 
+def publish_topic(payloads: DataFrame, topic: str, time_field: str, path: str, partitions: int = 4) -> None:
+    """Append messages (``payload``) to an archived topic that ``streaming.source`` reads.
+
+    They are dealt over the topic's partitions.  Offsets are unique and grow with the text
+    of ``time_field``, in each partition too; numbers in between may be missing.
+    """
+    ordered = payloads.orderBy(F.get_json_object("payload", f"$.{time_field}"), "payload")
+    (ordered.select(F.monotonically_increasing_id().alias("msg_offset"), F.lit(topic).alias("topic"),
+                    F.pmod(F.xxhash64("payload"), F.lit(partitions)).cast("int").alias("topic_partition"),
+                    "payload", F.current_timestamp().alias("published_at"))
+     .write.mode("append").parquet(path))
+
+
 def write_messages(payloads: DataFrame, topic_dir: str) -> DataFrame:
     """Write messages to a topic folder (one Parquet ``payload`` column) and
     return them read back; the write is complete when this returns."""
