@@ -273,14 +273,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``base_score`` is the text's log10 probability by smoothed word counts,
     ``score`` that by the hidden Markov model.  A null or empty text is its end
     token alone.  Each input row gives one row, repeated ones too; with every row
-    held out, all words are unknown.
+    held out, all words are unknown.  Columns of the results' names are replaced, and
+    all others kept.
     """
+    results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    given = F.struct(*[c for c in docs.columns if c not in ("text", *results)])
+    docs = docs.select(given.alias("given"), "text", "held_out", F.monotonically_increasing_id().alias("row"))
     context = docs.sparkSession.sparkContext
     counts = stored(word_counts(docs.filter("NOT held_out")), "word_counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     held = Vocabulary(counts if size["words"] else counts.union(
         docs.sparkSession.sql(f"SELECT {END}L, {END_CLASS}, 0L")))
-    texts = stored(encoded(docs.withColumn("row", F.monotonically_increasing_id()), context.broadcast(held)), "tokens")
+    texts = stored(encoded(docs, context.broadcast(held)), "tokens")
     model = context.broadcast(train(texts.filter("NOT held_out"), held.log_mass))
     likelihood = texts.select("row", "classes").mapInArrow(_forward(model), "row long, n_tokens long, log_classes double")
     rare = (texts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
@@ -293,7 +297,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             .withColumn("train_tokens", F.lit(size["tokens"]).cast("long"))
             .withColumn("base_score", weight - F.col("n_tokens") * total)
             .withColumn("score", F.col("log_classes") + F.col("log_inside") + weight)
-            .drop("row", "log_weight", "log_inside", "known", "log_classes", "rare_weight", "rare_known"))
+            .select("given.*", *results))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,10 +41,11 @@ def measures(docs: DataFrame) -> DataFrame:
     A null text counts as empty.  ``n_repeat_words`` counts the words covered
     by ``WINDOW``-word windows that occur twice or more in the text.
     """
-    df = docs.select("doc_id", F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACES)).alias("text"))
+    df = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    df = df.select("*", F.btrim("text", F.lit(SPACES)).alias("trimmed"))
     df = df.select(
         "doc_id", "text",
-        F.when(F.col("text") != "", F.split("text", r"[\x20\x09-\x0D]+")).otherwise(F.array()).alias("words"),
+        F.when(F.col("trimmed") != "", F.split("trimmed", r"[\x20\x09-\x0D]+")).otherwise(F.array()).alias("words"),
         F.expr(r"filter(split(text, '\n'), l -> l rlike '[^\\x20\\x09-\\x0D]')").alias("lines"))
     df = df.select("*", F.array_join("words", "").alias("joined"))
     df = df.select(

@@ -72,10 +72,16 @@ def _fit(batches):
 
 def fit(labelled: DataFrame, size: int = TRAINING_TEXTS) -> np.ndarray:
     """Weights by feature, the intercept last, from rows of ``doc_id``, ``text``
-    and ``toxic`` (0 or 1; rows with another label are left out)."""
+    and ``toxic`` (0 or 1; rows with another label are left out).
+
+    Without any labelled row nothing is known to be toxic, and every text scores 0.
+    """
     rows = labelled.filter(F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
-    share = size / max(1, rows.count())
-    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    count = rows.count()
+    if not count:
+        return np.append(np.zeros(BUCKETS, np.float32), np.float32(-np.inf))
+    share = max(1, int(min(1, size / count) * 1_000_000))
+    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
     found = (sample.mapInArrow(_training_rows, "features binary, toxic int").repartition(1)
              .mapInArrow(_fit, "feature long, weight double").toArrow())
     weights = np.zeros(BUCKETS + 1, np.float32)
