@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,37 +59,55 @@ class CheckSpec:
     values: tuple = ()
 
 
-def violations(df: DataFrame, spec: CheckSpec, parent: DataFrame | None = None,
-               parent_key: str = "locationid") -> DataFrame:
-    """The violating rows of one check (for ``unique``: every row whose value
-    occurs more than once)."""
-    if spec.kind == "unique":
-        dupes = duplicated_values(df, spec.column).select(
-            spec.column, "occurrences")
-        return dupes.select(F.col("occurrences").alias("__tm_rows"))
+def _violates(df: DataFrame, spec: CheckSpec, parent: DataFrame | None, parent_key: str,
+              flag: str) -> DataFrame:
+    """``df`` with a column that says whether a row violates a check other than ``unique``."""
+    col = F.col(spec.column)
     if spec.kind == "not_null":
-        return null_rows(df, spec.column).select(F.lit(1).alias("__tm_rows"))
-    if spec.kind == "relationships":
-        return orphan_rows(df, spec.column, parent, parent_key).select(F.lit(1).alias("__tm_rows"))
+        return df.withColumn(flag, col.isNull())
     if spec.kind == "accepted_values":
-        return unaccepted_rows(df, spec.column, spec.values).select(F.lit(1).alias("__tm_rows"))
+        return df.withColumn(flag, col.isNotNull() & ~col.isin(*spec.values))
+    if spec.kind == "relationships":
+        keys = parent.select(F.col(parent_key).alias(f"{flag}_key")).distinct()
+        return (df.join(keys, col == F.col(f"{flag}_key"), "left")
+                .withColumn(flag, col.isNotNull() & F.col(f"{flag}_key").isNull()).drop(f"{flag}_key"))
     raise ValueError(f"unknown check kind {spec.kind!r}")
 
 
+def count_violations(df: DataFrame, specs: Sequence[CheckSpec], parent: DataFrame | None = None,
+                     parent_key: str = "locationid") -> DataFrame:
+    """One row with the violations ``v0``, ``v1``, ... of each check, in one pass over ``df``.
+
+    Rows are counted by the value of the column that must be unique, if any, before
+    they are summed up; all rows of a repeated value violate.
+    """
+    unique = {spec.column for spec in specs if spec.kind == "unique"}
+    if len(unique) > 1:
+        raise ValueError(f"one pass checks one unique column, not {sorted(unique)}")
+    flags = {i: spec for i, spec in enumerate(specs) if spec.kind != "unique"}
+    for i, spec in flags.items():
+        df = _violates(df, spec, parent, parent_key, f"v{i}")
+    counts = df.groupBy(*unique).agg(F.count(F.lit(1)).alias("__tm_rows"),
+                                     *[F.count_if(f"v{i}").alias(f"v{i}") for i in flags])
+    for i in set(range(len(specs))) - set(flags):
+        repeated = F.col(specs[i].column).isNotNull() & (F.col("__tm_rows") > 1)
+        counts = counts.withColumn(f"v{i}", F.when(repeated, F.col("__tm_rows")))
+    return counts.agg(*[F.coalesce(F.sum(f"v{i}"), F.lit(0)).cast("long").alias(f"v{i}") for i in range(len(specs))])
+
+
 def run_checks(relations: dict[str, DataFrame], specs: Sequence[CheckSpec],
                parent: DataFrame | None = None) -> DataFrame:
     """One row per check: test name, relation, column, violation count,
     severity, and status (``pass`` when there are no violations, else the
-    severity).  Each check is one aggregate; the results are unioned."""
-    out = None
-    for spec in specs:
-        rows = violations(relations[spec.relation], spec, parent)
-        counted = rows.agg(F.coalesce(F.sum("__tm_rows"), F.lit(0)).cast("long").alias("violations"))
-        part = counted.select(
-            F.lit(spec.kind).alias("test_name"), F.lit(spec.relation).alias("relation"),
-            F.lit(spec.column).alias("column_name"), F.col("violations"),
+    severity).  All checks of a relation share one pass over it."""
+    results = []
+    for relation in dict.fromkeys(spec.relation for spec in specs):
+        own = [spec for spec in specs if spec.relation == relation]
+        rows = F.array(*[F.struct(
+            F.lit(spec.kind).alias("test_name"), F.lit(relation).alias("relation"),
+            F.lit(spec.column).alias("column_name"), F.col(f"v{i}").alias("violations"),
             F.lit(spec.severity).alias("severity"),
-            F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.lit(spec.severity))
-            .alias("status"))
-        out = part if out is None else out.unionByName(part)
-    return out
+            F.when(F.col(f"v{i}") == 0, "pass").otherwise(spec.severity).alias("status"))
+            for i, spec in enumerate(own)])
+        results.append(count_violations(relations[relation], own, parent).select(F.inline(rows)))
+    return reduce(DataFrame.union, results)

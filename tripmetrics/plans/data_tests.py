@@ -129,7 +129,11 @@ def check_payment_type_values_job(spark: SparkSession, lake_dir: str) -> DataFra
 
 
 def staging_data_tests_job(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return staging_data_tests(Warehouse(spark, lake_dir))
+    """Results of the declared tests.  The mart needs the taxi staging too, so that is
+    written once instead of deduplicated again."""
+    wh = Warehouse(spark, lake_dir)
+    wh.materialize("stg_green", "stg_yellow")
+    return staging_data_tests(wh)
 
 
 def check_landed_files_job(spark: SparkSession, lake_dir: str) -> DataFrame:
