@@ -17,6 +17,16 @@ def test_day_filter_is_pushed_to_the_scan(spark, sf_small):
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp>" in plan
 
 
+def test_filters_on_green_time_texts_are_pushed_to_the_scan(spark, sf_small):
+    lake = Lake(spark, sf_small)
+    pushed = "GreaterThanOrEqual(lpep_pickup_datetime,2019-10-"
+    for report in (reports.distance_bands(lake.green()), reports.top_pickup_zones(lake.green(), lake.zones()),
+                   reports.largest_tip_zone(lake.green(), lake.zones())):
+        # The formatted plan cuts no filters short.
+        plan = report.sparkSession._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
+        assert pushed in plan
+
+
 def test_single_column_report_reads_one_column(spark, sf_small):
     plan = _plan(reports.zero_fare_trips(Lake(spark, sf_small).yellow()))
     assert "ReadSchema: struct<fare_amount:double>" in plan

@@ -7,6 +7,8 @@ the jobs pin to UTC.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,3 +156,15 @@ def period_range(ts: str | Column, start: str, end: str) -> Column:
     """Half-open timestamp range [start, end)."""
     ts = col_of(ts)
     return (ts >= F.to_timestamp(F.lit(start))) & (ts < F.to_timestamp(F.lit(end)))
+
+
+def text_range(text: str | Column, start: str | None = None, end: str | None = None) -> Column:
+    """Texts of trip times in [start, end), bounds being dates or times.
+
+    Such texts sort as their times do, so this keeps all that a filter on the parsed time
+    keeps, and unlike that one it reaches the Parquet scan.  Other text may pass: use
+    both.
+    """
+    text = col_of(text)
+    bounds = [text >= start] * (start is not None) + [text < end] * (end is not None)
+    return reduce(Column.__and__, bounds)

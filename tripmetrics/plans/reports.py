@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.functions.base_id import base_id
 from tripmetrics.functions.columns import (
-    day_range, file_month, file_year, hours_between, parse_trip_time, period_range,
+    day_range, file_month, file_year, hours_between, parse_trip_time, period_range, text_range,
 )
 from tripmetrics.operators.joins import attach_zone_names
 from tripmetrics.sources.landed import Lake
@@ -39,7 +39,8 @@ def distance_bands(green: DataFrame, start: str = "2019-10-01", end: str = "2019
     pickup = parse_trip_time("lpep_pickup_datetime")
     dropoff = parse_trip_time("lpep_dropoff_datetime")
     d = F.col("trip_distance")
-    rows = green.filter((F.to_date(pickup) >= F.to_date(F.lit(start)))
+    near = text_range("lpep_pickup_datetime", start=start) & text_range("lpep_dropoff_datetime", end=end)
+    rows = green.filter(near & (F.to_date(pickup) >= F.to_date(F.lit(start)))
                         & (F.to_date(dropoff) < F.to_date(F.lit(end))) & d.isNotNull())
     conds = []
     lo = None
@@ -68,7 +69,9 @@ def top_pickup_zones(green: DataFrame, zones: DataFrame, day: str = "2019-10-18"
                      min_total: float = 13000.0) -> DataFrame:
     """Zone names whose summed total on ``day`` exceeds ``min_total``, largest
     first; ids without a zone row group under a NULL name."""
-    rows = green.filter(F.to_date(parse_trip_time("lpep_pickup_datetime")) == F.to_date(F.lit(day)))
+    # Later times of the day sort after the bare date and before the date with a "~".
+    near = text_range("lpep_pickup_datetime", start=day, end=f"{day}~")
+    rows = green.filter(near & (F.to_date(parse_trip_time("lpep_pickup_datetime")) == F.to_date(F.lit(day))))
     named = attach_zone_names(rows.select("pulocationid", "total_amount"), zones,
                               {"pickup": "pulocationid"})
     return (named.groupBy(F.col("pickup_zone").alias("zone"))
@@ -91,7 +94,8 @@ def largest_tip_zone(green: DataFrame, zones: DataFrame, pickup_zone: str = "Orr
     zone name(s) of the trip(s) with the largest tip."""
     zone_id = zone_id_by_name(zones, pickup_zone)
     pickup = parse_trip_time("lpep_pickup_datetime")
-    rows = green.filter((F.col("pulocationid") == zone_id) & period_range(pickup, start, end))
+    rows = green.filter((F.col("pulocationid") == zone_id) & text_range("lpep_pickup_datetime", start, end)
+                        & period_range(pickup, start, end))
     rows = rows.select("dolocationid", "tip_amount")
     top = rows.agg(F.max("tip_amount").alias("max_tip_amount"))
     best = rows.join(F.broadcast(top), rows["tip_amount"] == top["max_tip_amount"])
