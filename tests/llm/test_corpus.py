@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import re
 
 import numpy as np
@@ -140,6 +141,25 @@ def test_short_items_are_found_at_any_offset(spark):
     assert found == {1000 + k for k in range(8)}
 
 
+def test_items_of_few_words_are_found_as_exact_sequences(spark):
+    docs = spark.createDataFrame([(1, "So: The quick, brown fox!"), (2, "quick the brown fox"), (3, None), (4, "the quick"),
+                                  (1, "So: The quick, brown fox!")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, "the quick brown fox"), (6, "quick brown"), (7, "the quick brown fox"), (8, " ")],
+                                      "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect())
+    assert found == [(1, 5), (1, 5), (1, 6), (1, 6), (1, 7), (1, 7)]
+    assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_many_items_stay_small():
+    rng = np.random.default_rng(0)
+    codes = [rng.integers(0, 1 << 16, 40).astype(np.uint16) for _ in range(10_000)]
+    items = decontamination.Items(list(range(10_000)), codes, np.ones((decontamination.WORDS + 1, decontamination.LATENT), np.float32))
+    assert len(pickle.dumps(items)) < 10_000_000
+    text = np.concatenate([rng.integers(0, 1 << 16, 50).astype(np.uint16), codes[9000]])
+    assert [(t, k) for t, k, _, _ in items.leaks([text[:50], text])] == [(1, 9000)]
+
+
 def test_bpe_equals_tiktoken():
     import tiktoken
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:

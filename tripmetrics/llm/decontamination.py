@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.tables import stored, table
-from tripmetrics.llm.words import blocks, split_words
+from tripmetrics.llm.words import Words, blocks, runs, split_words
 
 #: Hashed words of the vectors; latent dimensions, and further ones for accuracy.
 WORDS, LATENT, EXTRA = 8192, 64, 8
@@ -27,12 +27,12 @@ PASSAGE, STEP = 64, 8
 MIN_COSINE = 0.4
 #: Shares of an item's words, and of its answer's, that must follow in order.
 MIN_SHARED, MIN_ANSWER = 0.65, 0.5
-#: Shorter items cannot be told from chance.
+#: Shorter items say too little for vectors; they are matched as exact word sequences.
 MIN_ITEM_WORDS = 8
 #: Steps on either side of a window that are compared too.
 AROUND = 2
-#: Items, and candidates, compared at a time.
-ITEMS, CANDIDATES = 512, 20_000
+#: Items compared at a time.
+ITEMS = 256
 #: Coded words are handled in blocks of so many bytes, which processor caches hold.
 BLOCK_BYTES = 200_000
 #: No word's code.
@@ -43,17 +43,49 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def _codes(column: pa.Array) -> list[np.ndarray]:
+def _words(column: pa.Array) -> Words:
+    return split_words(column, lower=True, strip=True)
+
+
+def _codes(words: Words) -> list[np.ndarray]:
     """Each text's words in lower case, as 16-bit hashes."""
-    words = split_words(column, lower=True, strip=True)
     return np.split((words.hash >> np.uint64(48)).astype(np.uint16), words.first[1:-1])
 
 
-def _coded(batches):
-    for block in blocks(batches):
-        yield pa.RecordBatch.from_arrays(
-            [block.column("doc_id"), block.column("text_key"),
-             pa.array([c.tobytes() for c in _codes(block.column("text"))], pa.binary())], ["doc_id", "text_key", "codes"])
+class ShortItems:
+    """Benchmark items of under ``MIN_ITEM_WORDS`` words, found as exact word sequences."""
+
+    def __init__(self, ids: list, words: Words):
+        counts = words.counts
+        self.by_length = {}
+        for n in range(1, MIN_ITEM_WORDS):
+            own = np.flatnonzero(counts == n)
+            if len(own):
+                value, at = runs(words.hash, words.doc, n)
+                value = value[np.isin(words.doc[at], own)]
+                order = np.argsort(value, kind="stable")
+                self.by_length[n] = value[order], np.array([ids[i] for i in own], np.int64)[order]
+
+    def found(self, words: Words, texts: int) -> list[list[int]]:
+        """The items that each text holds."""
+        out: list[set[int]] = [set() for _ in range(texts)]
+        for n, (items, ids) in self.by_length.items():
+            value, at = runs(words.hash, words.doc, n)
+            here = np.flatnonzero(np.isin(value, items))
+            low, high = (np.searchsorted(items, value[here], side=side) for side in ("left", "right"))
+            for doc, a, b in zip(words.doc[at[here]].tolist(), low, high):
+                out[doc].update(ids[a:b].tolist())
+        return [sorted(o) for o in out]
+
+
+def _coded(short: ShortItems):
+    def run(batches):
+        for block in blocks(batches):
+            words = _words(block.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id"), block.column("text_key"), pa.array([c.tobytes() for c in _codes(words)], pa.binary()),
+                 pa.array(short.found(words, len(block)), pa.list_(pa.int64()))], ["doc_id", "text_key", "codes", "short_items"])
+    return run
 
 
 def _rows(codes: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,14 +198,11 @@ class Items:
 
     def __init__(self, ids: list, codes: list[np.ndarray], vectors: np.ndarray):
         long = [i for i, c in enumerate(codes) if len(c) >= MIN_ITEM_WORDS]
-        self.ids, self.codes, self.vectors = [ids[i] for i in long], [codes[i].tolist() for i in long], vectors
-        own = np.array([vectors[codes[i] % WORDS].sum(axis=0) for i in long]).reshape(-1, LATENT)
+        self.ids, self.codes, self.vectors = [ids[i] for i in long], [codes[i] for i in long], vectors
+        own = np.array([vectors[c % WORDS].sum(axis=0) for c in self.codes]).reshape(-1, LATENT)
         self.own = (own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)).astype(np.float32)
         self.length = np.array([len(c) for c in self.codes], int)
-        self.has = np.zeros((len(long), PAD + 1), bool)
-        for k, item in enumerate(self.codes):
-            self.has[k, item] = True
-        self.steps = np.array([max(2, round(len(codes[i]) / STEP)) for i in long], int)
+        self.steps = np.array([max(2, round(len(c) / STEP)) for c in self.codes], int)
 
     def leaks(self, texts: list[np.ndarray]):
         """(text, item, cosine, shared) of every leak in ``texts``."""
@@ -181,49 +210,66 @@ class Items:
         sums = np.zeros((len(rows) + 1, LATENT))
         np.cumsum(_summed(self.vectors, _hashed(rows)), axis=0, out=sums[1:])
         text = np.repeat(np.arange(len(texts)), np.diff(first))
-        rows = np.vstack([rows, np.full((1, STEP), PAD, np.int32)])
-        found: dict[tuple[int, int], list[tuple[int, float, int]]] = {}
-        for steps in np.unique(self.steps):
-            stop = np.minimum(np.arange(len(text)) + steps, first[text + 1])
-            window = (sums[stop] - sums[:-1]).astype(np.float32)
-            window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
-            same = np.flatnonzero(self.steps == steps)
-            for low in range(0, len(same), ITEMS):
-                items = same[low:low + ITEMS]
-                cosine = window @ self.own[items].T
+        begin, end = first[text], first[text + 1]
+        by_steps = np.argsort(self.steps, kind="stable")
+        for low in range(0, len(by_steps), ITEMS):
+            tile = by_steps[low:low + ITEMS]
+            words = self._item_words(rows, tile)
+            found: dict[tuple[int, int], list[tuple[int, float, int]]] = {}
+            for steps in np.unique(self.steps[tile]):
+                at = np.arange(len(text))
+                window = (sums[np.minimum(at + steps, end)] - sums[:-1]).astype(np.float32)
+                window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
+                same = np.flatnonzero(self.steps[tile] == steps)
+                cosine = window @ self.own[tile[same]].T
                 row, item = np.nonzero(cosine >= MIN_COSINE)
-                for at in range(0, len(row), CANDIDATES):
-                    r, k = row[at:at + CANDIDATES], items[item[at:at + CANDIDATES]]
-                    words = self._words_there(rows, text, r, k, int(steps))
-                    for i in np.flatnonzero(words >= MIN_SHARED * self.length[k]):
-                        pair = int(text[r[i]]), int(k[i])
-                        found.setdefault(pair, []).append(
-                            (int(words[i]), float(cosine[r[i], item[at + i]]), int(r[i])))
-        for (i, k), windows in found.items():
-            item = self.codes[k]
-            answer = item[-max(4, len(item) // 5):]
-            # The window with most words may be another passage with the item's words.
-            for _, cosine, row in sorted(windows, reverse=True):
-                at = (row - int(first[i])) * STEP
-                near = texts[i][max(0, at - AROUND * STEP):at + (int(self.steps[k]) + AROUND) * STEP].tolist()
-                shared = common_words(item, near) / len(item)
-                if shared >= MIN_SHARED and common_words(answer, near) >= MIN_ANSWER * len(answer):
-                    yield i, self.ids[k], cosine, shared
-                    break
-
-    def _words_there(self, rows, text, row, item, steps) -> np.ndarray:
-        """How many words in and around each window are the item's: no fewer than
-        their common subsequence has."""
-        near = row[:, None] + np.arange(-AROUND, steps + AROUND)
-        inside = (near >= 0) & (near < len(text))
-        inside[inside] = text[near[inside]] == np.broadcast_to(text[row][:, None], near.shape)[inside]
-        return self.has[item[:, None, None], rows[np.where(inside, near, len(text))]].sum(axis=(1, 2))
+                near = (words[np.minimum(row + steps + AROUND, end[row]), same[item]]
+                        - words[np.maximum(row - AROUND, begin[row]), same[item]])
+                for i in np.flatnonzero(near >= MIN_SHARED * self.length[tile[same[item]]]):
+                    pair = int(text[row[i]]), int(tile[same[item[i]]])
+                    found.setdefault(pair, []).append((int(near[i]), float(cosine[row[i], item[i]]), int(row[i])))
+            for (i, k), windows in found.items():
+                confirmed = self._confirmed(texts[i], k, windows, int(first[i]))
+                if confirmed:
+                    yield i, self.ids[k], *confirmed
+
+    def _item_words(self, rows: np.ndarray, tile: np.ndarray) -> np.ndarray:
+        """For each item of ``tile``, how many words before each row are among its own."""
+        codes = np.concatenate([self.codes[k] for k in tile])
+        known, place = np.unique(codes, return_inverse=True)
+        has = np.zeros((len(known) + 1, len(tile)), np.uint8)
+        has[place, np.repeat(np.arange(len(tile)), self.length[tile])] = 1
+        code = np.full(PAD + 1, len(known))
+        code[known] = np.arange(len(known))
+        here = np.zeros((len(rows), len(tile)), np.uint8)
+        for column in code[rows].T:
+            here += has[column]
+        total = np.zeros((len(rows) + 1, len(tile)), np.int32)
+        np.cumsum(here, axis=0, out=total[1:])
+        return total
+
+    def _confirmed(self, text: np.ndarray, k: int, windows: list, first: int) -> tuple[float, float] | None:
+        """Cosine and shared part of the first window to hold item ``k``; the one with
+        most words may be another passage with the item's words."""
+        item = self.codes[k].tolist()
+        answer = item[-max(4, len(item) // 5):]
+        for _, cosine, row in sorted(windows, reverse=True):
+            at = (row - first) * STEP
+            near = text[max(0, at - AROUND * STEP):at + (int(self.steps[k]) + AROUND) * STEP].tolist()
+            there = set(near)
+            if sum(word in there for word in item) < MIN_SHARED * len(item):
+                continue  # no subsequence holds more of the item
+            shared = common_words(item, near) / len(item)
+            if shared >= MIN_SHARED and common_words(answer, near) >= MIN_ANSWER * len(answer):
+                return cosine, shared
+        return None
 
 
 def _search(items):
     def run(batches):
         for block in blocks(batches, "codes", BLOCK_BYTES):
-            found = list(items.value.leaks(_read(block)))
+            exact = [(i, item, 1.0, 1.0) for i, own in enumerate(block.column("short_items").to_pylist()) for item in own]
+            found = [*exact, *items.value.leaks(_read(block))]
             at = pa.array([f[0] for f in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id").take(at), block.column("text_key").take(at), pa.array([f[1] for f in found], pa.int64()),
@@ -236,14 +282,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``item_id``, ``cosine`` and ``shared`` (the share of the
     item's words found in order) for every text of ``docs`` that holds an item.
 
-    ``benchmark`` (``item_id``, ``text``) is the query set: every worker holds it, so it
-    must fit in memory, as benchmarks do.  Null and empty texts hold nothing; items
-    under ``MIN_ITEM_WORDS`` words are never found; repeated rows repeat their leaks.
+    ``benchmark`` (``item_id``, ``text``) is the query set: every worker holds it, at
+    under 1 KB an item.  Items under ``MIN_ITEM_WORDS`` words are found where a text has
+    exactly their words in a row, so an item of one common word is found in many texts.
+    Null and empty texts and items hold nothing; repeated rows repeat their leaks.
     """
-    coded = stored(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-                   .mapInArrow(_coded, "doc_id long, text_key long, codes binary"), "coded_words")
-    asked = benchmark.select("item_id", "text").toArrow().combine_chunks()
-    items = Items(asked["item_id"].to_pylist(), _codes(asked["text"]) if len(asked) else [], latent_vectors(coded))
+    asked = benchmark.select("item_id", "text").filter("item_id IS NOT NULL").toArrow().combine_chunks()
+    ids, words = asked["item_id"].to_pylist(), _words(asked["text"])
+    coded = stored(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInArrow(
+        _coded(ShortItems(ids, words)), "doc_id long, text_key long, codes binary, short_items array<long>"), "coded_words")
+    items = Items(ids, _codes(words) if ids else [], latent_vectors(coded))
     return coded.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(items)),
                             "doc_id long, text_key long, item_id long, cosine double, shared double")
 
