@@ -108,7 +108,7 @@ def _summed(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each row of words the sum of their vectors."""
     total = np.zeros((len(rows), vectors.shape[1]), np.float32)
     for column in rows.T:
-        total += vectors[column]
+        total += vectors.take(column, axis=0)
     return total
 
 
@@ -133,19 +133,15 @@ def _sketched(weighted):
     """The corpus' word-by-word product with a random matrix, summed over passages."""
     def run(batches):
         start = weighted.value
-        total = np.zeros((WORDS + 1, start.shape[1]))
+        total = np.zeros((start.shape[1], WORDS + 1))
         for block in blocks(batches, "codes", BLOCK_BYTES):
             rows = _hashed(_rows(_read(block), PASSAGE)[0])
             if not len(rows):
                 continue
-            passage = _summed(start, rows)
-            flat = rows.ravel()
-            order = np.argsort(flat.astype(np.uint16), kind="stable")
-            word = flat[order]
-            at = np.flatnonzero(np.diff(word, prepend=-1))
-            total[word[at]] += np.add.reduceat(passage[order // PASSAGE], at)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(WORDS)), *map(pa.array, total[:WORDS].T)],
-                                         ["word", *(f"y{k}" for k in range(total.shape[1]))])
+            for k, passage in enumerate(_summed(start, rows).T.astype(np.float64)):
+                total[k] += np.bincount(rows.ravel(), np.repeat(passage, PASSAGE), WORDS + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(WORDS)), *map(pa.array, total[:, :WORDS])],
+                                         ["word", *(f"y{k}" for k in range(len(total)))])
     return run
 
 
@@ -221,13 +217,13 @@ class Items:
                 window = (sums[np.minimum(at + steps, end)] - sums[:-1]).astype(np.float32)
                 window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
                 same = np.flatnonzero(self.steps[tile] == steps)
-                cosine = window @ self.own[tile[same]].T
-                row, item = np.nonzero(cosine >= MIN_COSINE)
-                near = (words[np.minimum(row + steps + AROUND, end[row]), same[item]]
-                        - words[np.maximum(row - AROUND, begin[row]), same[item]])
-                for i in np.flatnonzero(near >= MIN_SHARED * self.length[tile[same[item]]]):
-                    pair = int(text[row[i]]), int(tile[same[item[i]]])
-                    found.setdefault(pair, []).append((int(near[i]), float(cosine[row[i], item[i]]), int(row[i])))
+                cosine = self.own[tile[same]] @ window.T
+                near = (words[same].take(np.minimum(at + steps + AROUND, end), axis=1)
+                        - words[same].take(np.maximum(at - AROUND, begin), axis=1))
+                enough = np.ceil(MIN_SHARED * self.length[tile[same]]).astype(np.int32)
+                for k, row in zip(*np.nonzero((near >= enough[:, None]) & (cosine >= MIN_COSINE))):
+                    found.setdefault((int(text[row]), int(tile[same[k]])), []).append(
+                        (int(near[k, row]), float(cosine[k, row]), int(row)))
             for (i, k), windows in found.items():
                 confirmed = self._confirmed(texts[i], k, windows, int(first[i]))
                 if confirmed:
@@ -243,9 +239,9 @@ class Items:
         code[known] = np.arange(len(known))
         here = np.zeros((len(rows), len(tile)), np.uint8)
         for column in code[rows].T:
-            here += has[column]
-        total = np.zeros((len(rows) + 1, len(tile)), np.int32)
-        np.cumsum(here, axis=0, out=total[1:])
+            here += has.take(column, axis=0)
+        total = np.zeros((len(tile), len(rows) + 1), np.int32)
+        np.cumsum(here.T.copy(), axis=1, out=total[:, 1:])
         return total
 
     def _confirmed(self, text: np.ndarray, k: int, windows: list, first: int) -> tuple[float, float] | None:
@@ -257,7 +253,7 @@ class Items:
             at = (row - first) * STEP
             near = text[max(0, at - AROUND * STEP):at + (int(self.steps[k]) + AROUND) * STEP].tolist()
             there = set(near)
-            if sum(word in there for word in item) < MIN_SHARED * len(item):
+            if sum(map(there.__contains__, item)) < MIN_SHARED * len(item):
                 continue  # no subsequence holds more of the item
             shared = common_words(item, near) / len(item)
             if shared >= MIN_SHARED and common_words(answer, near) >= MIN_ANSWER * len(answer):
