@@ -93,6 +93,20 @@ def test_near_duplicate_components_equal_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(root))
 
 
+def test_texts_with_a_common_template_are_not_compared(spark):
+    how = near_duplicates.Similarity(words=3, percent=85)
+    template = [f"t{i}" for i in range(60)]
+    texts = {k: " ".join(template + [f"own{k}x{i}" for i in range(30)]) for k in range(300)}
+    for k in range(5):  # and some near copies of them
+        texts[1000 + k] = texts[k].replace(f"own{k}x29", "changed")
+    rows = [(k, t, 1, len(t.split()) - 2, k) for k, t in texts.items()]
+    df = spark.createDataFrame(rows, "node long, text string, family long, n_shingles long, part long")
+    left = near_duplicates._with_shared_matter(df.drop("text"), df.select("node", "text"), how)
+    assert {r.node for r in left.collect()} == {*range(5), *range(1000, 1005)}
+    found = near_duplicates.near_duplicate_classes(df.select(df.node.alias("doc_id"), "text"), how).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k % 1000 for k in texts}
+
+
 def test_plain_private_data(spark):
     # Made-up addresses and numbers, among them parts over 255 and a failing check digit.
     text = "a.b@c-d.example, x@y é 10.0.0.255 1.2.3.256 4111 1111 1111 1111 4111 1111 1111 1112 +49 (30) 555-0199 +1"

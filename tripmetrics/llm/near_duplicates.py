@@ -10,7 +10,9 @@ node of it, not with each other, so large groups of copies cost what their texts
 cost.  Members unlike that node meet again: a few of them all with each other, more
 of them under longer keys, with new nodes to compare with, until none is left.
 Where the stars leave a family of similar texts in several parts, the texts outside
-its largest part are compared with the whole family, in blocks.
+its largest part are compared with the whole family, in blocks.  Texts that have too
+few shingles in common with all others of the family together, such as pages that
+share a template only, can be near none of them and are left out first.
 """
 
 from __future__ import annotations
@@ -181,6 +183,31 @@ def _compare_block(how: Similarity):
     return run
 
 
+def _shingle_rows(how: Similarity):
+    """A row for every shingle of every family member."""
+    def run(batches):
+        for block in blocks(batches):
+            doc, value = shingles(block.column("text"), how)
+            yield pa.RecordBatch.from_arrays(
+                [block.column("family").take(pa.array(doc)), block.column("node").take(pa.array(doc)),
+                 pa.array(value.view(np.int64))], ["family", "node", "shingle"])
+    return run
+
+
+def _with_shared_matter(member: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
+    """``member`` without the texts that can have no near duplicate in their family.
+
+    A near duplicate holds at least ``how.percent`` percent of a text's shingles, so
+    as many must stand in other members too.
+    """
+    rows = member.join(texts, "node").select("family", "node", "text").mapInArrow(
+        _shingle_rows(how), "family long, node long, shingle long")
+    counted = rows.groupBy("family", "shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    own = counted.filter("node = last").groupBy("node").agg(F.count("*").alias("own"))
+    return (member.join(own, "node", "left")
+            .filter(100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= how.percent * F.col("n_shingles")).drop("own"))
+
+
 def _with_hubs(member: DataFrame) -> DataFrame:
     """Each bucket's nodes with its smallest, and the buckets in which a pair meets."""
     hubs = (member.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
@@ -209,7 +236,7 @@ def _similar_sets(profiles: DataFrame, least: float) -> tuple[DataFrame, DataFra
     it is of the hub's family too.  The others stay while one is outside that family.
     """
     nodes = stored(profiles.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key", "registers", "bands")).alias("one")).select("node", "one.*"), "shingle_sets")
+        F.min(F.struct("doc_id", "text_key", "n_shingles", "registers", "bands")).alias("one")).select("node", "one.*"), "shingle_sets")
     pairs, found = _with_hubs(nodes.select("node", F.posexplode("bands").alias("at", "bucket"))), []
     while True:
         for side in ("a", "b"):
@@ -244,8 +271,8 @@ def near_duplicate_classes(docs: DataFrame, how: Similarity = Similarity()) -> D
     likely = candidates.filter(F.col("estimate") >= least - MARGIN * F.sqrt(least * (1 - least) / F.col("used")))
     family = candidates.filter(F.col("estimate") >= FAMILY)
     needed = likely.union(family).select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    full = stored(texts.join(nodes.join(needed, "node").select("node", "doc_id", "text_key"), ["doc_id", "text_key"])
-                  .select("node", "text").dropDuplicates(["node"]), "candidate_texts")
+    full = stored(texts.join(nodes.join(needed, "node").select("node", "n_shingles", "doc_id", "text_key"), ["doc_id", "text_key"])
+                  .select("node", "n_shingles", "text").dropDuplicates(["node"]), "candidate_texts")
     pairs = likely.select("a", "b").distinct()
     for side in ("a", "b"):
         pairs = pairs.join(full.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
@@ -266,9 +293,13 @@ def near_duplicate_classes(docs: DataFrame, how: Similarity = Similarity()) -> D
 def _links_between_parts(parts: DataFrame, family: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     """Links that join parts of one family which the stars left apart."""
     families = connected_components(family)
-    member = (texts.select("node").join(parts, "node", "left").withColumnRenamed("component", "part")
+    member = (texts.select("node", "n_shingles").join(parts, "node", "left").withColumnRenamed("component", "part")
               .join(families, "node", "left")
-              .select("node", F.coalesce("part", "node").alias("part"), F.coalesce("component", "node").alias("family")))
+              .select("node", "n_shingles", F.coalesce("part", "node").alias("part"),
+                      F.coalesce("component", "node").alias("family")))
+    apart = member.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
+    member = stored(_with_shared_matter(member.join(apart.select("family"), "family"), texts.select("node", "text"), how),
+                    "likely_members")
     sizes = member.groupBy("family", "part").agg(F.count("*").alias("n"))
     split = (sizes.groupBy("family").agg(F.count("*").alias("parts"), F.sum("n").alias("n"),
                                          F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("most"))
@@ -282,7 +313,7 @@ def _links_between_parts(parts: DataFrame, family: DataFrame, texts: DataFrame,
     others = member.select(
         "family", "node", "part", F.lit(False).alias("query"),
         F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)).alias("q"), F.pmod(own, F.col("member_blocks")).alias("m"))
-    return (queries.union(others).join(texts, "node").groupBy("family", "q", "m")
+    return (queries.union(others).join(texts.select("node", "text"), "node").groupBy("family", "q", "m")
             .applyInArrow(_compare_block(how), "a long, b long"))
 
 
