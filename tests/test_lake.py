@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripmetrics.plans import lake
 from tripmetrics.sources import csv
 from tripmetrics.sources.landed import Lake
 from tripmetrics.sources.schemas import GREEN_TYPED, with_filename
+from tripmetrics.sources.sinks import external_table
 
 
 def _multiset(df):
@@ -83,6 +85,16 @@ def test_external_copy_reconciles(spark, sf_mid, scratch):
     assert rows["rows"].external_value == Lake(spark, sf_mid).yellow().count()
 
 
+def test_external_table_replaces_only_external_ones(spark, scratch):
+    for n in (3, 5):
+        spark.range(n).write.parquet(f"{scratch}/numbers{n}")
+        assert external_table(spark, "numbers_in_place", f"{scratch}/numbers{n}").count() == n
+    assert spark.read.parquet(f"{scratch}/numbers3").count() == 3
+    spark.range(4).createOrReplaceTempView("numbers_view")
+    with pytest.raises(ValueError, match="numbers_view"):
+        external_table(spark, "numbers_view", f"{scratch}/numbers3")
+
+
 def test_assemble_renames_back_and_replaces(spark, sf_small, scratch):
     raw = Lake(spark, sf_small).green()
     mapping = lake.foreign_names("lpep_pickup_datetime", "lpep_dropoff_datetime")

@@ -65,8 +65,16 @@ def insert_append(df: DataFrame, name: str) -> None:
 
 def external_table(spark: SparkSession, name: str, location: str,
                    source: str = "parquet") -> DataFrame:
-    """Register files in place as catalog table ``name`` (nothing is copied)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Register files in place as catalog table ``name`` (nothing is copied).
+
+    An external table of that name is replaced, which leaves its files alone.  Any
+    other table or view raises: dropping a table that Spark manages deletes its rows.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is in use by a table or view of type {kind}")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=location, source=source)
     return spark.table(name)
 
