@@ -60,3 +60,18 @@ def test_refreshed_tables_equal_a_fresh_build(spark, sf_small, scratch, month):
     assert store.table("fact_trips").count() == before
     report = stored.warehouse_sql_report_job(spark, sf_small, "SELECT count(*) FROM fact_trips", scratch)
     assert report.first()[0] == before
+
+
+def test_facts_are_stored_without_a_further_shuffle(spark, store, monkeypatch, capsys):
+    plans, replace = {}, stored.replace_partitions
+
+    def noted(rows, path, *rest):
+        rows.explain()
+        plans[path.rsplit("/", 1)[1]] = capsys.readouterr().out
+        replace(rows, path, *rest)
+
+    monkeypatch.setattr(stored, "replace_partitions", noted)
+    store.add_files("green", _green(spark, [(1, "2019-01-31 23:00:00", 1, 2, 1, 10.0, None)]))
+    assert "Exchange hashpartitioning" in plans["kept_green_rows"]
+    assert "Exchange hashpartitioning" not in plans["fact_trips"]
+    assert len(_trips(store)) == 1

@@ -85,7 +85,8 @@ class StoredWarehouse:
         kept = self._months(f"kept_{service}_rows", service, months)
         for name, derived in self._derived(service, kept).items():
             pickup = "revenue_month" if "revenue_month" in derived.columns else "pickup_datetime"
-            self._replace(name, derived, service, pickup, months)
+            # Facts stand as the kept rows do, a file for each month or part of one.
+            self._replace(name, derived, service, pickup, months, gathered=name != "dm_monthly_zone_revenue")
         return sorted(months)
 
     def _derived(self, service: str, kept: DataFrame) -> dict[str, DataFrame]:
@@ -100,9 +101,11 @@ class StoredWarehouse:
         rows = self.spark.read.parquet(f"{self.path}/{name}")
         return rows.filter((F.col(SERVICE) == service) & F.col(MONTH).isin(months)).drop(SERVICE, MONTH)
 
-    def _replace(self, name: str, rows: DataFrame, service: str, pickup: str | Column, months: list[str]) -> None:
-        # Rebalancing gives a small month one file and spreads a large one over several tasks.
-        rows = rows.withColumns({SERVICE: F.lit(service), MONTH: _month(pickup)}).hint("rebalance", MONTH)
+    def _replace(self, name: str, rows: DataFrame, service: str, pickup: str | Column, months: list[str],
+                 gathered: bool = False) -> None:
+        rows = rows.withColumns({SERVICE: F.lit(service), MONTH: _month(pickup)})
+        if not gathered:  # Rebalancing gives a small month one file and spreads a large one over several tasks.
+            rows = rows.hint("rebalance", MONTH)
         replace_partitions(rows, f"{self.path}/{name}", (SERVICE, MONTH), [(service, m) for m in months])
 
     def monthly_totals(self) -> DataFrame:
