@@ -107,6 +107,17 @@ def test_texts_with_a_common_template_are_not_compared(spark):
     assert {r.doc_id: r.component_id for r in found} == {k: k % 1000 for k in texts}
 
 
+def test_members_of_a_hubs_family_meet_no_more(spark):
+    rng = np.random.default_rng(5)
+    cells = rng.integers(0, 60_000, (22, near_duplicates.REGISTERS)).astype(np.uint16)
+    cells[1:21, :90] = cells[0, :90]  # 20 texts that are like the first by 70 percent; the last is like none
+    rows = [(k, k, 100, k, bytearray(c.tobytes()), [7, 8]) for k, c in enumerate(cells)]
+    profiles = spark.createDataFrame(
+        rows, "doc_id long, text_key long, n_shingles long, node long, registers binary, bands array<long>")
+    _, pairs = near_duplicates._similar_sets(profiles, 0.85)
+    assert sorted((r.a, r.b) for r in pairs.collect()) == [(k, 0) for k in range(1, 22)]
+
+
 def test_plain_private_data(spark):
     # Made-up addresses and numbers, among them parts over 255 and a failing check digit.
     text = "a.b@c-d.example, x@y é 10.0.0.255 1.2.3.256 4111 1111 1111 1111 4111 1111 1111 1112 +49 (30) 555-0199 +1"
