@@ -75,3 +75,16 @@ def test_facts_are_stored_without_a_further_shuffle(spark, store, monkeypatch, c
     assert "Exchange hashpartitioning" in plans["kept_green_rows"]
     assert "Exchange hashpartitioning" not in plans["fact_trips"]
     assert len(_trips(store)) == 1
+
+
+def test_revenue_is_summed_from_stored_facts(spark, store, monkeypatch):
+    read, replace = {}, stored.replace_partitions
+
+    def noted(rows, path, *rest):
+        read[path.rsplit("/", 1)[1]] = rows.inputFiles()
+        replace(rows, path, *rest)
+
+    monkeypatch.setattr(stored, "replace_partitions", noted)
+    store.add_files("green", _green(spark, [(1, "2019-01-31 23:00:00", 1, 2, 1, 10.0, None)]))
+    assert read["dm_monthly_zone_revenue"] and all("/fact_trips/" in f for f in read["dm_monthly_zone_revenue"])
+    assert [float(r.revenue) for r in store.monthly_totals().collect()] == [10.0]

@@ -58,7 +58,11 @@ class StoredWarehouse:
         write_and_read(facts.zone_dimension(zones), f"{new.path}/dim_zones")
         for service in _STAGE:
             kept = spark.createDataFrame([], with_filename(RAW_BY_SERVICE[service]))
-            for name, like in {f"kept_{service}_rows": kept, **new._derived(service, kept)}.items():
+            name, derived = new._facts(service, kept)
+            tables = {f"kept_{service}_rows": kept, name: derived}
+            if service in _LABEL:
+                tables["dm_monthly_zone_revenue"] = marts.monthly_zone_revenue(derived)
+            for name, like in tables.items():
                 empty = spark.createDataFrame([], like.schema)
                 empty.write.mode("overwrite").parquet(f"{new.path}/{name}/{SERVICE}={service}/{MONTH}=none")
         return new
@@ -83,19 +87,20 @@ class StoredWarehouse:
         kept = staging.first_rows(before.unionByName(rows), keys)
         self._replace(f"kept_{service}_rows", kept, service, _pickup(service), months)
         kept = self._months(f"kept_{service}_rows", service, months)
-        for name, derived in self._derived(service, kept).items():
-            pickup = "revenue_month" if "revenue_month" in derived.columns else "pickup_datetime"
-            # Facts stand as the kept rows do, a file for each month or part of one.
-            self._replace(name, derived, service, pickup, months, gathered=name != "dm_monthly_zone_revenue")
+        name, derived = self._facts(service, kept)
+        # Facts stand as the kept rows do, a file for each month or part of one.
+        self._replace(name, derived, service, "pickup_datetime", months, gathered=True)
+        if service in _LABEL:
+            revenue = marts.monthly_zone_revenue(self._months(name, service, months))
+            self._replace("dm_monthly_zone_revenue", revenue, service, "revenue_month", months)
         return sorted(months)
 
-    def _derived(self, service: str, kept: DataFrame) -> dict[str, DataFrame]:
-        """The tables that follow from kept rows: the facts, and the revenue of taxi trips."""
+    def _facts(self, service: str, kept: DataFrame) -> tuple[str, DataFrame]:
+        """The name of the service's fact table, and its facts of kept rows."""
         staged, zones = _STAGE[service](kept, dedup=False), self.table("dim_zones")
         if service == "fhv":
-            return {"dim_fhv_trips": facts.fhv_trip_facts(staged, zones)}
-        located = facts.located_trips(staged.withColumn("service_type", F.lit(_LABEL[service])), zones)
-        return {"fact_trips": located, "dm_monthly_zone_revenue": marts.monthly_zone_revenue(located)}
+            return "dim_fhv_trips", facts.fhv_trip_facts(staged, zones)
+        return "fact_trips", facts.located_trips(staged.withColumn("service_type", F.lit(_LABEL[service])), zones)
 
     def _months(self, name: str, service: str, months: list[str]) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.path}/{name}")
