@@ -118,6 +118,17 @@ def test_members_of_a_hubs_family_meet_no_more(spark):
     assert sorted((r.a, r.b) for r in pairs.collect()) == [(k, 0) for k in range(1, 22)]
 
 
+def test_members_of_one_family_meet_no_more_under_an_unlike_hub(spark):
+    rng = np.random.default_rng(6)
+    cells = rng.integers(0, 60_000, (21, near_duplicates.REGISTERS)).astype(np.uint16)
+    cells[2:, :70] = cells[1, :70]  # all but the first, which is like none, are of one family
+    rows = [(k, k, 100, k, bytearray(c.tobytes()), [7, 8] if k else [7]) for k, c in enumerate(cells)]
+    profiles = spark.createDataFrame(
+        rows, "doc_id long, text_key long, n_shingles long, node long, registers binary, bands array<long>")
+    _, pairs = near_duplicates._similar_sets(profiles, 0.85)
+    assert sorted((r.b, r.a) for r in pairs.collect()) == [*((0, k) for k in range(1, 21)), *((1, k) for k in range(2, 21))]
+
+
 def test_plain_private_data(spark):
     # Made-up addresses and numbers, among them parts over 255 and a failing check digit.
     text = "a.b@c-d.example, x@y é 10.0.0.255 1.2.3.256 4111 1111 1111 1111 4111 1111 1111 1112 +49 (30) 555-0199 +1"
