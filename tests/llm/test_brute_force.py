@@ -129,6 +129,45 @@ def test_members_of_one_family_meet_no_more_under_an_unlike_hub(spark):
     assert sorted((r.b, r.a) for r in pairs.collect()) == [*((0, k) for k in range(1, 21)), *((1, k) for k in range(2, 21))]
 
 
+def _profiles(spark, cells):
+    """Profiles of texts with such registers, each with all of its bands."""
+    bands = cells[:, :near_duplicates.BAND * near_duplicates.BANDS].reshape(len(cells), near_duplicates.BANDS, -1)
+    rows = [(k, k, 100, k, bytearray(c.tobytes()), [hash((i, *b.tolist())) for i, b in enumerate(own)])
+            for k, (c, own) in enumerate(zip(cells, bands))]
+    return spark.createDataFrame(
+        rows, "doc_id long, text_key long, n_shingles long, node long, registers binary, bands array<long>")
+
+
+def test_half_alike_texts_under_unlike_hubs_are_paired_a_few_times_each(spark):
+    rng = np.random.default_rng(7)
+    cells = rng.integers(0, 60_000, (62, near_duplicates.REGISTERS)).astype(np.uint16)
+    cells[:, :20] = cells[0, :20]  # all share four bands
+    cells[10:60, 20:64] = cells[10, 20:64]  # 50 texts of one family, alike by half
+    cells[61, :120] = cells[60, :120]  # and two near copies, which are like no other text
+    _, pairs = near_duplicates._similar_sets(_profiles(spark, cells), 0.85)
+    found = [{r.a, r.b} for r in pairs.filter("estimate > 0.85").collect()]
+    assert {60, 61} in found and pairs.count() < 3 * len(cells)
+
+
+@pytest.mark.parametrize("block", [4, 256])
+def test_near_copies_meet_in_a_crowd_of_unlike_texts(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = np.random.default_rng(8)
+    cells = rng.integers(0, 60_000, (40, near_duplicates.REGISTERS)).astype(np.uint16)
+    cells[:, :15] = cells[0, :15]
+    cells[30:, :115] = cells[20:30, :115]  # ten pairs
+    _, pairs = near_duplicates._similar_sets(_profiles(spark, cells), 0.85)
+    assert {(min(r.a, r.b), max(r.a, r.b)) for r in pairs.filter("estimate > 0.85").collect()} == {(k, k + 10) for k in range(20, 30)}
+
+
+def test_longer_keys_take_only_bands_in_which_a_text_is_left(spark):
+    member = spark.createDataFrame([(1, 1, 70, 0), (1, 1, 73, 3), (2, 2, 70, 0), (2, 2, 73, 3), (2, 2, 99, 20), (3, 3, 70, 0)],
+                                   "node long, family long, bucket long, at int")
+    nodes = spark.createDataFrame([(k, list(range(70, 95))) for k in (1, 2, 3)], "node long, bands array<long>")
+    rows = near_duplicates._under_longer_keys(member, nodes).collect()
+    assert sorted((r.node, r.at) for r in rows) == [(1, 3), (2, 3)] and len({r.bucket for r in rows}) == 1
+
+
 def test_plain_private_data(spark):
     # Made-up addresses and numbers, among them parts over 255 and a failing check digit.
     text = "a.b@c-d.example, x@y é 10.0.0.255 1.2.3.256 4111 1111 1111 1111 4111 1111 1111 1112 +49 (30) 555-0199 +1"
