@@ -7,6 +7,7 @@ import pytest
 from tests.test_warehouse_cases import _green, _zones
 from tripmetrics.plans import stored, warehouse
 from tripmetrics.sources.landed import Lake
+from tripmetrics.sources.sinks import files_kept_apart, replace_partitions
 
 
 def _same(left, right):
@@ -88,3 +89,32 @@ def test_revenue_is_summed_from_stored_facts(spark, store, monkeypatch):
     store.add_files("green", _green(spark, [(1, "2019-01-31 23:00:00", 1, 2, 1, 10.0, None)]))
     assert read["dm_monthly_zone_revenue"] and all("/fact_trips/" in f for f in read["dm_monthly_zone_revenue"])
     assert [float(r.revenue) for r in store.monthly_totals().collect()] == [10.0]
+
+
+def test_facts_are_stored_without_sorting_by_month(spark, store, scratch, monkeypatch):
+    plans = {}
+
+    def noted(rows, path, by, values):
+        name = path.rsplit("/", 1)[1]
+        rows.limit(0).write.partitionBy(*by).option("path", f"{scratch}/like/{name}").saveAsTable(f"like_{name}")
+        rows.createOrReplaceTempView("rows_to_store")
+        plans[name] = spark.sql(f"EXPLAIN INSERT INTO like_{name} SELECT * FROM rows_to_store").first()[0]
+        spark.sql(f"DROP TABLE like_{name}")
+        replace_partitions(rows, path, by, values)
+
+    monkeypatch.setattr(stored, "replace_partitions", noted)
+    store.add_files("green", _green(spark, [(1, "2019-01-31 23:00:00", 1, 2, 1, 10.0, None), (1, "not a time", 1, 2, 1, 30.0, None)]))
+    assert "WriteFiles" in plans["fact_trips"] and "Sort" not in plans["fact_trips"]
+    assert _trips(store) == {"2019-01-31 23:00:00": 10.0, None: 30.0}
+
+
+def test_files_kept_apart_lose_no_rows(spark, scratch):
+    settings = ["spark.sql.files.openCostInBytes", "spark.sql.maxConcurrentOutputFileWriters"]
+    before = [spark.conf.get(s, None) for s in settings]
+    spark.range(0, 1000, 1, 5).selectExpr("id", "id % 7 AS part").write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    with files_kept_apart(spark):
+        assert rows.rdd.getNumPartitions() == 5
+        replace_partitions(rows, f"{scratch}/table", ["part"], [(i,) for i in range(8)])
+    assert [spark.conf.get(s, None) for s in settings] == before
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/table").collect())) == [(i, i % 7) for i in range(1000)]

warehouse_sql_report: store trip facts without sorting them by month

Symptom: warehouse_sql_report spills to disk while it stores the trip facts.
Evidence: with a 1200 MB heap for 6 tasks and 87 MB of trip files, the task that writes yellow facts sorts rows of several months, which are more than twice as wide as the raw ones, and spills 910 MB of memory (326 MB on disk).
Fix: each task reads one file of kept rows, which holds one month, and writes its facts as they come; only rows of a second month would still be sorted.
Effect: at 1 GB of input CPU 1454 -> 1652 s, shuffle 4.06 -> 4.06 GB, spill 3.21 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 1208 -> 503 MB; at 6 GB of input CPU 4907 -> 4830 s, shuffle 20.57 -> 20.57 GB, spill 17.66 -> 0.00 GB, read 14.48 -> 14.49 GB, longest task 82 -> 23 s, peak JVM execution memory of a task 1812 -> 872 MB; with hot keys, at 1 GB of input CPU 1481 -> 1493 s, shuffle 4.02 -> 4.02 GB, spill 3.16 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 1208 -> 503 MB.

@@ -12,6 +12,8 @@ kept rows are therefore stored too: new ones compete with those of the same mont
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tripmetrics.plans import facts, marts, staging
 from tripmetrics.session import pin_utc
 from tripmetrics.sources.landed import Lake
 from tripmetrics.sources.schemas import RAW_BY_SERVICE, with_filename
-from tripmetrics.sources.sinks import replace_partitions, write_and_read
+from tripmetrics.sources.sinks import files_kept_apart, replace_partitions, write_and_read
 from tripmetrics.sources.workspace import run_dir
 
 #: Partition columns.  Trips without a pickup time are in the month "none".
@@ -88,7 +90,8 @@ class StoredWarehouse:
         self._replace(f"kept_{service}_rows", kept, service, _pickup(service), months)
         kept = self._months(f"kept_{service}_rows", service, months)
         name, derived = self._facts(service, kept)
-        # Facts stand as the kept rows do, a file for each month or part of one.
+        # Facts stand as the kept rows do, a file for each month or part of one.  In memory they are
+        # several times as wide, so no task should have to sort them by month.
         self._replace(name, derived, service, "pickup_datetime", months, gathered=True)
         if service in _LABEL:
             revenue = marts.monthly_zone_revenue(self._months(name, service, months))
@@ -111,7 +114,8 @@ class StoredWarehouse:
         rows = rows.withColumns({SERVICE: F.lit(service), MONTH: _month(pickup)})
         if not gathered:  # Rebalancing gives a small month one file and spreads a large one over several tasks.
             rows = rows.hint("rebalance", MONTH)
-        replace_partitions(rows, f"{self.path}/{name}", (SERVICE, MONTH), [(service, m) for m in months])
+        with files_kept_apart(self.spark) if gathered else nullcontext():
+            replace_partitions(rows, f"{self.path}/{name}", (SERVICE, MONTH), [(service, m) for m in months])
 
     def monthly_totals(self) -> DataFrame:
         """Trips and revenue per service and pickup month, from the revenue mart."""

@@ -7,7 +7,8 @@ also makes them survive the loss of the executors that computed them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,25 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str], values: Sequ
         none.write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
+@contextmanager
+def files_kept_apart(spark: SparkSession) -> Iterator[None]:
+    """Writes run inside read each file, or part of a large one, in a task of its own.
+
+    Where a file's rows all belong to one partition of the table written, tasks then
+    don't sort them by partition.  Rows of a task's second partition on are still sorted.
+    """
+    settings = {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+                "spark.sql.maxConcurrentOutputFileWriters": "1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
     """Create or replace catalog table ``name`` stored at ``path`` from ``df``."""
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
