@@ -58,6 +58,26 @@ def test_every_row_has_one_fate(spark, scratch):
         ("a", "no_key"): (1, 7.0), ("a", "unknown_zone"): (2, 1.0)}
 
 
+def test_rows_that_differ_in_where_nulls_are_are_no_copies(spark, scratch):
+    def trip(pickup, passengers, ratecode, tip=0.0):
+        row = list(_yellow(1, pickup, 5.0, passengers=passengers))
+        row[1], row[2], row[5], row[12] = _t(pickup), None, ratecode, tip
+        return tuple(row)
+
+    rows = spark.createDataFrame([trip("01-01 10:00", None, 1), trip("01-01 10:00", 1, None), trip("01-02 10:00", 1, 1, -0.0),
+                                  trip("01-02 10:00", 1, 1), trip(None, 1, 1), trip(None, 1, 1), trip(None, 2, 1)], with_filename(YELLOW_RAW))
+    zones = spark.createDataFrame([(1, "A", "One", "x"), (2, "A", "Two", "x")], ZONES)
+    accounts = accounting.trip_row_accounting({"yellow": rows}, zones, f"{scratch}/accounts")
+    assert {r.fate: r.row_count for r in accounts.collect()} == {"in_facts": 3, "copy": 2, "same_key": 2}
+
+
+def test_rows_are_not_shuffled_whole_to_compare_them(spark, capsys):
+    rows, zones = spark.createDataFrame([], with_filename(YELLOW_RAW)), spark.createDataFrame([], ZONES)
+    accounting.row_fates(rows, zones, ["vendorid", "tpep_pickup_datetime"]).explain()
+    plan = capsys.readouterr().out
+    assert "xxhash64" in plan and "struct(" not in plan
+
+
 def test_layouts_unite_without_losing_values(spark, scratch):
     layout = spark.createDataFrame([], "a int, b string, c double").schema
     parts = {"one": "SELECT 1 AS a, 'x' AS b", "two": "SELECT 2D AS A, NULL AS B, 0.5D AS c", "three": "SELECT 3L AS a, 'z' AS b"}

trip_row_accounting: compare rows by digest

Symptom: trip_row_accounting shuffles several times what it reads.
Evidence: for 90 MB of trip files it writes 704 MB of shuffle and reads 916 MB. Of what it writes, 494 MB are all rows and the rows kept for their keys, both whole, which are joined only to see whether they are equal.
Fix: both sides of that join carry a 64-bit digest of the other columns, and amounts become decimals after it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 971 -> 921 s, shuffle 6.91 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3854 -> 3552 s, shuffle 37.54 -> 21.94 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 10.45 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1046 -> 963 s, shuffle 6.85 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -17,6 +17,14 @@ from tripmetrics.sources.workspace import run_dir
 SERVICES = {"green": "Green", "yellow": "Yellow", "fhv": "FHV"}
 
 
+def row_digest(columns: list[str]) -> Column:
+    """64 bits that are equal for equal values of ``columns``, and else differ but for chance.
+
+    The hash passes over nulls, so where they are is hashed too.
+    """
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def row_fates(raw: DataFrame, zones: DataFrame, keys: list[str]) -> DataFrame:
     """Rows and their ``total_amount`` per ``filename`` and fate.
 
@@ -26,9 +34,10 @@ def row_fates(raw: DataFrame, zones: DataFrame, keys: list[str]) -> DataFrame:
 
     Each row is compared with the one kept for its key.  The kept row equals itself, so
     the kept rows are taken off the copies again; no window holds all rows of a key.
+    Rows are compared by digest, since they needn't be shuffled whole for that.
     """
-    amount = (F.col("total_amount") if "total_amount" in raw.columns else F.lit(None)).cast(MONEY)
-    rest = F.struct(*[c for c in raw.columns if c not in (*keys, "filename")])
+    amount = F.col("total_amount") if "total_amount" in raw.columns else F.lit(None).cast(MONEY)
+    rest = row_digest([c for c in raw.columns if c not in (*keys, "filename")])
     kept = first_rows(raw, keys)
 
     winners = kept.select(*[F.col(k).alias(f"__tm_{k}") for k in keys], rest.alias("__tm_rest"))
@@ -45,7 +54,7 @@ def row_fates(raw: DataFrame, zones: DataFrame, keys: list[str]) -> DataFrame:
 
     def summed(df: DataFrame, fate: Column) -> DataFrame:
         return df.groupBy("filename", fate.alias("fate")).agg(
-            F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
+            F.count(F.lit(1)).alias("rows"), F.sum(F.col("amount").cast(MONEY)).alias("amount"))
 
     staged = summed(located, F.when(in_facts, "in_facts").otherwise("unknown_zone"))
     themselves = staged.select("filename", F.lit("copy"), -F.col("rows"), -F.col("amount"))
