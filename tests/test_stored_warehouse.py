@@ -92,20 +92,22 @@ def test_revenue_is_summed_from_stored_facts(spark, store, monkeypatch):
 
 
 def test_facts_are_stored_without_sorting_by_month(spark, store, scratch, monkeypatch):
-    plans = {}
+    plans = []
 
     def noted(rows, path, by, values):
-        name = path.rsplit("/", 1)[1]
-        rows.limit(0).write.partitionBy(*by).option("path", f"{scratch}/like/{name}").saveAsTable(f"like_{name}")
-        rows.createOrReplaceTempView("rows_to_store")
-        plans[name] = spark.sql(f"EXPLAIN INSERT INTO like_{name} SELECT * FROM rows_to_store").first()[0]
-        spark.sql(f"DROP TABLE like_{name}")
+        if path.endswith("/fact_trips"):
+            rows.limit(0).write.partitionBy(*by).option("path", f"{scratch}/like/{len(plans)}").saveAsTable("like_facts")
+            rows.createOrReplaceTempView("rows_to_store")
+            plans.append(spark.sql("EXPLAIN INSERT INTO like_facts SELECT * FROM rows_to_store").first()[0])
+            spark.sql("DROP TABLE like_facts")
         replace_partitions(rows, path, by, values)
 
     monkeypatch.setattr(stored, "replace_partitions", noted)
     store.add_files("green", _green(spark, [(1, "2019-01-31 23:00:00", 1, 2, 1, 10.0, None), (1, "not a time", 1, 2, 1, 30.0, None)]))
-    assert "WriteFiles" in plans["fact_trips"] and "Sort" not in plans["fact_trips"]
-    assert _trips(store) == {"2019-01-31 23:00:00": 10.0, None: 30.0}
+    # A further month that also brings a row of an earlier one.
+    store.add_files("green", _green(spark, [(1, "2019-02-01 01:00:00", 1, 2, 1, 20.0, None), (2, "2019-01-31 23:00:00", 1, 2, 1, 15.0, None)]))
+    assert len(plans) == 2 and all("WriteFiles" in p and "Sort" not in p for p in plans)
+    assert sorted(float(r.total_amount) for r in store.table("fact_trips").collect()) == [10.0, 15.0, 20.0, 30.0]
 
 
 def test_files_kept_apart_lose_no_rows(spark, scratch):
